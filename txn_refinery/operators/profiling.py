@@ -18,6 +18,7 @@ from txn_refinery.functions.text import digits_only, normalize_state
 from txn_refinery.functions.times import epoch_micros, ntz_from_epoch_seconds, parse_event_time
 from txn_refinery.functions.validity import card_class, tax_id_class
 from txn_refinery.operators.common import bounded_broadcast
+from txn_refinery.operators.summary import exact_sum
 
 _DAY_US = 86_400 * 1_000_000
 
@@ -40,7 +41,7 @@ def amount_band(c) -> F.Column:
 def amount_histogram(df: DataFrame, amount: str = "valor") -> DataFrame:
     """Rows and unrounded sum per amount band; bands with no row are absent."""
     return df.groupBy(amount_band(F.col(amount)).alias("faixa")).agg(
-        F.count(F.lit(1)).alias("linhas"), F.sum(amount).alias("soma")
+        F.count(F.lit(1)).alias("linhas"), exact_sum(F.col(amount)).alias("soma")
     )
 
 

@@ -18,9 +18,35 @@ def round_money(c: Column, scale: int = 2) -> Column:
     return F.round(c, scale)
 
 
+#: Exact type amounts are summed in: each double enters as its shortest decimal text.
+EXACT_MONEY = "decimal(38,10)"
+
+
+def exact_sum(c: Column, scale: int | None = None) -> Column:
+    """Sum of doubles computed exactly in decimal, then returned as a double.
+
+    A double sum depends on the order rows arrive in, so a total that lies on a half cent can
+    round either way from one run to the next. Summing the amounts as decimals is exact and
+    independent of partitioning; with ``scale`` the exact total is rounded half away from zero.
+    NaN anywhere gives NaN, infinities give infinity (NaN when both signs occur), and a group
+    of only NULLs gives NULL.
+    """
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    total = F.sum(F.when(finite, c.cast(EXACT_MONEY)))
+    if scale is not None:
+        total = F.round(total, scale)
+    has_nan = F.max(F.isnan(c)) | (F.max(c == F.lit(float("inf"))) & F.max(c == F.lit(float("-inf"))))
+    return (
+        F.when(has_nan, F.lit(float("nan")))
+        .when(F.max(c == F.lit(float("inf"))), F.lit(float("inf")))
+        .when(F.max(c == F.lit(float("-inf"))), F.lit(float("-inf")))
+        .otherwise(total.cast("double"))
+    )
+
+
 def sum_by_key(df: DataFrame, keys: Sequence[str], amount: str = "valor", out: str = "soma") -> DataFrame:
     """Unrounded sum per key; NULL keys form their own group and NaN propagates."""
-    return df.groupBy(*keys).agg(F.sum(amount).alias(out))
+    return df.groupBy(*keys).agg(exact_sum(F.col(amount)).alias(out))
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], id_col: str = "id_transacao") -> DataFrame:
@@ -40,7 +66,7 @@ def sales_summary(
 ) -> DataFrame:
     """Total (rounded after summing) and non-NULL id count per key."""
     return df.groupBy(*keys).agg(
-        round_money(F.sum(amount), scale).alias("total_vendas"),
+        exact_sum(F.col(amount), scale).alias("total_vendas"),
         F.count(id_col).alias("qtd_transacoes"),
     )
 

@@ -14,16 +14,24 @@ from txn_refinery.functions.keys import ingestion_date
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import parse_event_time
 from txn_refinery.operators.common import bounded_broadcast
-from txn_refinery.operators.summary import round_money
+from txn_refinery.operators.summary import EXACT_MONEY, exact_sum
 
 
 def daily_sales_running_total(df: DataFrame, key: str = "arquivo") -> DataFrame:
-    """Per (uf, ingestion date): the day's sales and the cumulative sales of the uf up to it."""
+    """Per (uf, ingestion date): the day's sales and the cumulative sales of the uf up to it.
+
+    Input amounts are finite; both totals are exact decimal sums returned as doubles.
+    """
     daily = df.groupBy("uf", ingestion_date(F.col(key)).alias("data_ingestao")).agg(
-        F.sum("valor").alias("total_dia")
+        F.sum(F.col("valor").cast(EXACT_MONEY)).alias("_dia")
     )
     w = Window.partitionBy("uf").orderBy("data_ingestao").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("total_acumulado", F.sum("total_dia").over(w))
+    return daily.select(
+        "uf",
+        "data_ingestao",
+        F.col("_dia").cast("double").alias("total_dia"),
+        F.sum("_dia").over(w).cast("double").alias("total_acumulado"),
+    )
 
 
 def monthly_state_rank(df: DataFrame) -> DataFrame:
@@ -33,7 +41,7 @@ def monthly_state_rank(df: DataFrame) -> DataFrame:
         df.withColumn("_evento", evento)
         .where(F.col("_evento").isNotNull())
         .groupBy(F.date_format("_evento", "yyyy-MM").alias("mes_evento"), "uf")
-        .agg(F.sum("valor").alias("total_vendas"))
+        .agg(exact_sum(F.col("valor")).alias("total_vendas"))
     )
     w = Window.partitionBy("mes_evento").orderBy(F.col("total_vendas").desc())
     return monthly.withColumn("posicao", F.rank().over(w).cast("int"))
@@ -42,7 +50,7 @@ def monthly_state_rank(df: DataFrame) -> DataFrame:
 def month_over_month(df: DataFrame, key: str = "arquivo") -> DataFrame:
     """Each (uf, ingestion month) with the sales of the calendar month just before."""
     month = F.trunc(ingestion_date(F.col(key)), "month")
-    monthly = df.groupBy("uf", month.alias("_m")).agg(F.sum("valor").alias("total_vendas"))
+    monthly = df.groupBy("uf", month.alias("_m")).agg(exact_sum(F.col("valor")).alias("total_vendas"))
     before = monthly.select(
         "uf", F.add_months("_m", 1).alias("_m"), F.col("total_vendas").alias("total_mes_anterior")
     )
@@ -60,7 +68,7 @@ def month_over_month(df: DataFrame, key: str = "arquivo") -> DataFrame:
 
 def sales_share(df: DataFrame) -> DataFrame:
     """Each uf's sales, its share of all sales and its gap-free rank (ties by uf)."""
-    totals = df.groupBy("uf").agg(F.sum("valor").alias("total_vendas"))
+    totals = df.groupBy("uf").agg(exact_sum(F.col("valor")).alias("total_vendas"))
     everything = Window.partitionBy()
     ranked = Window.orderBy(F.col("total_vendas").desc(), F.col("uf").asc())
     return totals.select(
@@ -76,7 +84,7 @@ def sales_by_region(df: DataFrame, states: DataFrame) -> DataFrame:
     regions = bounded_broadcast(states.select(F.col("uf").alias("_uf"), "regiao"))
     tagged = df.withColumn("_uf", normalize_state(F.col("estado"))).join(regions, "_uf", "left")
     return tagged.groupBy(F.coalesce("regiao", F.lit("desconhecida")).alias("regiao")).agg(
-        round_money(F.sum("valor")).alias("total_vendas"),
+        exact_sum(F.col("valor"), 2).alias("total_vendas"),
         F.count("id_transacao").alias("qtd_transacoes"),
         F.count(F.lit(1)).alias("linhas"),
     )
@@ -87,10 +95,10 @@ def sales_by_state_and_event_day(df: DataFrame) -> DataFrame:
     return df.groupBy(
         normalize_state(F.col("estado")).alias("uf"),
         F.to_date(parse_event_time(F.col("data_evento"))).alias("dia_evento"),
-    ).agg(round_money(F.sum("valor")).alias("total_vendas"), F.count("id_transacao").alias("qtd_transacoes"))
+    ).agg(exact_sum(F.col("valor"), 2).alias("total_vendas"), F.count("id_transacao").alias("qtd_transacoes"))
 
 
 def installment_mix(df: DataFrame) -> DataFrame:
     """Rows, sales and share of the uf's rows per (uf, parcelas); NULL parcelas is its own group."""
-    mix = df.groupBy("uf", "parcelas").agg(F.count(F.lit(1)).alias("linhas"), F.sum("valor").alias("total_vendas"))
+    mix = df.groupBy("uf", "parcelas").agg(F.count(F.lit(1)).alias("linhas"), exact_sum(F.col("valor")).alias("total_vendas"))
     return mix.withColumn("fracao", F.col("linhas") / F.sum("linhas").over(Window.partitionBy("uf")))

@@ -83,7 +83,7 @@ def sales_by_city(spark: SparkSession, tables: str) -> DataFrame:
     df = with_normalized_city(valid_sales(bronze_records(spark, tables)))
     cards = F.regexp_replace(F.col("cartao"), r"[ \-]", "")
     return df.groupBy("cidade_normalizada").agg(
-        summary.round_money(F.sum("valor")).alias("total_vendas"),
+        summary.exact_sum(F.col("valor"), 2).alias("total_vendas"),
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct(F.when(F.length(cards) > 0, cards)).alias("cartoes_distintos"),
     )

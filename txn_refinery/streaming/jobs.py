@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import epoch_micros, parse_event_time
 from txn_refinery.operators.common import finite_non_negative
-from txn_refinery.operators.summary import round_money
+from txn_refinery.operators.summary import EXACT_MONEY
 from txn_refinery.plans.lake import refine
 from txn_refinery.schema import RECORD_FIELDS
 from txn_refinery.sources import landing
@@ -103,11 +103,11 @@ def state_sales(
     totals = (
         records.where(finite_non_negative(F.col("valor")))
         .groupBy(normalize_state(F.col("estado")).alias("uf"))
-        .agg(F.sum("valor").alias("_soma"), F.count("id_transacao").alias("qtd_transacoes"))
+        .agg(F.sum(F.col("valor").cast(EXACT_MONEY)).alias("_soma"), F.count("id_transacao").alias("qtd_transacoes"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("uf", round_money(F.col("_soma")).alias("total_vendas"), "qtd_transacoes").write.mode(
+        batch.select("uf", F.round("_soma", 2).cast("double").alias("total_vendas"), "qtd_transacoes").write.mode(
             "overwrite"
         ).parquet(table)
 
@@ -194,12 +194,12 @@ def event_window_sales(
         .where(F.col("evento").isNotNull())
         .withWatermark("evento", lateness)
         .groupBy(F.window("evento", window).alias("janela"), normalize_state(F.col("estado")).alias("uf"))
-        .agg(F.sum("valor").alias("total_vendas"), F.count(F.lit(1)).alias("linhas"))
+        .agg(F.sum(F.col("valor").cast(EXACT_MONEY)).alias("total_vendas"), F.count(F.lit(1)).alias("linhas"))
         .select(
             F.col("janela.start").alias("inicio"),
             F.col("janela.end").alias("fim"),
             "uf",
-            round_money(F.col("total_vendas")).alias("total_vendas"),
+            F.round("total_vendas", 2).cast("double").alias("total_vendas"),
             "linhas",
         )
     )
