@@ -19,13 +19,19 @@ def dedup_exact_records(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_FIELDS).distinct()
 
 
+#: Fields that break ties between versions equal on epoch, index, event text and amount.
+TIE_BREAK_FIELDS = ("cliente_nome", "cliente_cpf", "cartao", "cidade", "estado", "parcelas")
+
+
 def version_order(key: str = "arquivo") -> F.Column:
-    """Newest-version sort key: batch epoch, batch index, event text, amount (NULL lowest)."""
+    """Newest-version sort key: batch epoch, batch index, event text, amount (NULL lowest),
+    then the remaining fields, so that the choice never depends on row order."""
     return F.struct(
         batch_epoch(F.col(key)).alias("e"),
         batch_index(F.col(key)).alias("i"),
         F.col("data_evento").alias("t"),
         F.col("valor").alias("v"),
+        *[F.col(c) for c in TIE_BREAK_FIELDS],
     )
 
 

@@ -4,4 +4,5 @@ FROM transacoes_brutas WHERE id_transacao IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id_transacao ORDER BY
   CAST(regexp_extract(arquivo, 'lote_([0-9]+)_([0-9]+)\.json$', 1) AS BIGINT) DESC NULLS LAST,
   CAST(regexp_extract(arquivo, 'lote_([0-9]+)_([0-9]+)\.json$', 2) AS BIGINT) DESC NULLS LAST,
-  data_evento DESC NULLS LAST, valor DESC NULLS LAST) = 1
+  data_evento DESC NULLS LAST, valor DESC NULLS LAST, cliente_nome DESC NULLS LAST,
+  cliente_cpf DESC NULLS LAST, cartao DESC NULLS LAST, cidade DESC NULLS LAST, estado DESC NULLS LAST, parcelas DESC NULLS LAST) = 1

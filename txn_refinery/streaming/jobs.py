@@ -44,7 +44,7 @@ def relative_keys(files: DataFrame, folder: str) -> DataFrame:
     """Turn absolute file paths into keys relative to the landing folder's parent
     (``raw/ano=2025/mes=01/dia=02/lote_1735778200_0.json``)."""
     scheme = r"^[A-Za-z][A-Za-z0-9+.\-]*:/*"
-    parent = re.sub(scheme, "", folder.rstrip("/").rsplit("/", 1)[0])
+    parent = re.sub(scheme, "", folder.rstrip("/").rsplit("/", 1)[0]).lstrip("/")
     plain = F.regexp_replace(F.col("caminho"), scheme, "")
     return files.withColumn(
         "caminho",
