@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txn_refinery.schema import DATE_FOLDERS, LANDED_SCHEMA, RECORD_SCHEMA
 
-#: Records per file written by the reference producer.
+#: Records per file the upstream producer writes.
 PRODUCER_BATCH_SIZE = 50
 
 
