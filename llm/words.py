@@ -23,7 +23,7 @@ _BYTE_VALUE = np.random.default_rng(7).integers(1, 2**64, 256, np.uint64)[_LOWER
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for exponents below ``n``; kept for later calls."""
     if len(_powers["up"]) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
@@ -70,7 +70,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = _power_tables(data.size)
+    up, down = power_tables(data.size)
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: data.size], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
