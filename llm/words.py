@@ -58,10 +58,8 @@ def text_blocks(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[tuple[i
         row = end
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a block; returns the hashes in order and each text's bounds in them."""
-    if not data.size:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of a block, and each text's bounds in these arrays."""
     inside = ~SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -69,8 +67,19 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     first[edges] = inside[edges]
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = power_tables(data.size)
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given stretches of a block, A-Z counting as a-z."""
+    up, down = power_tables(data.size + 1)
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: data.size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a block; returns the hashes in order and each text's bounds in them."""
+    starts, ends, spans = find_words(data, bounds)
+    return hash_spans(data, starts, ends), spans
