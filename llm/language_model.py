@@ -22,12 +22,12 @@ from llm.words import find_words, hash_spans, text_blocks
 #: Classes for single frequent words (the first is the end mark) and for endings of other words.
 FREQUENT, ENDINGS = 192, 64
 CLASSES = FREQUENT + ENDINGS
-#: Tokens of context, and numbers in the vector of a class.
-CONTEXT, WIDTH = 4, 16
+#: Tokens of context (the tables of totals are made for two), and numbers in the vector of a class.
+CONTEXT, WIDTH = 2, 16
 #: Words whose counts go to every task (12 bytes each); the counts of all others are joined.
 LISTED_WORDS = 1 << 17
 #: Tokens and noise samples in a training step; tokens that a task trains on at least, in repeated passes.
-STEP_TOKENS, NOISE, LEAST_TOKENS = 4096, 64, 1 << 20
+STEP_TOKENS, NOISE, LEAST_TOKENS = 4096, 32, 1 << 20
 
 END = np.uint64(0)
 _LETTER = np.zeros(256, bool)
@@ -92,16 +92,20 @@ class LogBilinearModel:
         tables = self.vectors @ self.mixing
         return sum(table[row] for table, row in zip(tables, contexts))
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural log probability of each class after its context, normalised over all classes."""
-        found = np.empty(len(classes))
-        for lo in range(0, len(classes), 8192):
-            part = slice(lo, lo + 8192)
-            scores = self._predicted(contexts[:, part]) @ self.vectors.T + self.bias
-            scores -= scores.max(1, keepdims=True)
-            own = scores[np.arange(len(scores)), classes[part]]
-            found[part] = own - np.log(np.exp(scores, out=scores).sum(1))
-        return found
+    def log_probabilities(self) -> list[np.ndarray]:
+        """Tables from which the natural log probability of any class after any context is a sum.
+
+        One table a place in the context, (class there, next class), the last with the biases in it;
+        then, for every context, minus the log of its total over all next classes.
+        """
+        *far, near = self.vectors @ self.mixing @ self.vectors.T
+        near = near + self.bias
+        totals = np.empty((CLASSES, CLASSES))
+        for first in range(CLASSES):
+            scores = far[0][first] + near
+            most = scores.max(1, keepdims=True)
+            totals[first] = most[:, 0] + np.log(np.exp(scores - most).sum(1))
+        return [*far, near, -totals]
 
     def train(self, contexts: np.ndarray, classes: np.ndarray, random: np.random.Generator, memory: list[np.ndarray]) -> None:
         """One pass of noise-contrastive steps: tell each class from ``NOISE`` samples of the class counts.
@@ -241,13 +245,15 @@ def score_texts(docs: DataFrame, may_learn: Callable[[Column], Column]) -> DataF
     vocabulary = _vocabulary(counts)
     model = _train(lessons, vocabulary)
     class_room = np.log10(vocabulary.class_room)
+    first, second, total = model.log_probabilities()
 
     def score(batches):
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(1)):
                 tokens, texts = Tokens.of(data, bounds), len(bounds) - 1
                 classes, count = vocabulary.look_up(tokens)
-                logs = model.log_probabilities(tokens.contexts(classes), classes) / np.log(10)
+                one, two = tokens.contexts(classes)
+                logs = (first[one, classes] + second[two, classes] + total[one, two]) / np.log(10)
                 share = np.log10(np.maximum(count, 0) + 1.0)
                 shared_class = classes >= FREQUENT
                 logs[shared_class] += share[shared_class] - class_room[classes[shared_class]]
