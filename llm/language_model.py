@@ -177,7 +177,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.col("word") != int(END), F.desc("count"), "word").limit(LISTED_WORDS).toPandas()
+    """List the end mark and all words above a count that at most ``LISTED_WORDS`` words reach."""
+    level = F.floor(F.log2("count") * 16)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).toPandas().sort_values("level", ascending=False)
+    within = sizes["level"][sizes["words"].cumsum() < LISTED_WORDS]
+    least = int(within.min()) if len(within) else int(sizes["level"].max()) + 1
+    top = counts.where((level >= least) | (F.col("word") == int(END))).toPandas()
+    top = top.assign(other=top["word"] != int(END)).sort_values(["other", "count", "word"], ascending=[True, False, True], ignore_index=True)
     totals = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     tokens[FREQUENT + totals["ending"]], kinds[FREQUENT + totals["ending"]] = totals["tokens"], totals["words"]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from llm.storage import bounded_sample
 from llm.words import hash_words, text_blocks
 
 #: Most documents of each kind, trusted and unlabelled, that a model is fitted on.
@@ -119,11 +120,9 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Callable[[Column], Colu
     known = labels.where(allowed(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0] or 0.0
 
-    def sample(ids: DataFrame) -> DataFrame:
-        return ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-
-    good = _features_of(docs, sample(known.where("quality = 1")))
-    unlabelled = _features_of(docs, sample(docs.where(allowed(F.col("doc_id")))))
+    good = _features_of(docs, bounded_sample(known.where("quality = 1").select("doc_id"), "doc_id", TRAINING_ROWS))
+    others = docs.where(allowed(F.col("doc_id"))).select("doc_id")
+    unlabelled = _features_of(docs, bounded_sample(others, "doc_id", TRAINING_ROWS))
     return fit(good, unlabelled, prior)
 
 

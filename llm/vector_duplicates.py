@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import component_labels
-from llm.storage import saved
+from llm.storage import bounded_sample, saved
 
 #: Two vectors are linked from this cosine.
 COSINE = 0.9
@@ -75,7 +75,7 @@ class MultiIndex:
 
 def fit_index(vectors: DataFrame, rows: int) -> MultiIndex:
     """Fit both codebooks on the ``CODEBOOK_ROWS`` vectors with the smallest hashes of their ids."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CODEBOOK_ROWS).select("embedding").toPandas()
+    sample = bounded_sample(vectors, "vec_id", CODEBOOK_ROWS).select("embedding").toPandas()
     units = _units(sample["embedding"])
     half, words = (units.shape[1] + 1) // 2, max(1, int(np.sqrt(rows / CELL_ROWS)))
     return MultiIndex(_codebook(units[:, :half], words), _codebook(units[:, half:], words))
@@ -87,7 +87,7 @@ def cells_to_visit(vectors: DataFrame, index: MultiIndex) -> int:
     ``RECALL_QUERIES`` vectors are compared with every row. Each neighbour's cell has a rank in
     the query's order of cells; a table of these ranks is all that leaves the tasks.
     """
-    queries = vectors.orderBy(F.xxhash64("vec_id", F.lit("query")), "vec_id").limit(RECALL_QUERIES).toPandas()
+    queries = bounded_sample(vectors, "vec_id", RECALL_QUERIES, "query").toPandas()
     ids, units = queries["vec_id"].to_numpy(), _units(queries["embedding"])
     cells = len(index.first) * len(index.second)
     order = index.nearest_cells(units, cells)
