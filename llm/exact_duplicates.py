@@ -52,6 +52,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         .agg(F.max(F.struct("chars", (-F.col("doc_id")).alias("id"))).alias("best"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
+    groups = saved(groups, "groups")  # so that the join can split a group of very many copies
     copies = contested.join(groups, "text_sha256").select("doc_id", (-F.col("best.id")).alias("keep_id"), "group_size")
     digest = F.col("text_sha256")
     if not digest_all:

@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weigh=cyclic_weights, max_epochs: int = MAX_EPO
     within = Window.partitionBy("s.source", "s.range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     budget = F.round("target").cast("long")
-    epochs = F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
     part = F.greatest(F.lit(0), F.least("size", budget - epochs * F.col("source_size") - F.col("start")))
     return (
         sized.alias("s")

@@ -178,6 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "signatures",
     )
     classes = signed.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first"))
+    classes = saved(classes, "classes")  # so that the join below can split a class of very many copies
     members = saved(
         signed.select("doc_id", "set_id", "n_shingles").join(classes, ["set_id", "n_shingles"], "left")
         .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")),
@@ -186,7 +187,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = classes.select(F.col("first").alias("doc_id"))
     keys = signed.select("doc_id", "bands").join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
-    buckets = saved(keys.join(shared.select("bucket", "a"), "bucket"), "buckets")
+    shared = saved(shared.select("bucket", "a"), "shared_buckets")
+    buckets = saved(keys.join(shared, "bucket"), "buckets")
 
     wanted = buckets.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
