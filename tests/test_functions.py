@@ -70,8 +70,8 @@ def test_text_missing_ignores_white_space(spark):
 
 def test_negative_check_grades(spark):
     # one table with a negative amount and one without; the finding is a count, never an exception
-    bad = spark.createDataFrame([("t1", 100.0), ("t2", -50.0), ("t3", 20.0)], "id string, valor double")
-    good = spark.createDataFrame([("t1", 100.0), ("t3", 20.0)], "id string, valor double")
+    bad = spark.createDataFrame([("p", 7.25), ("q", -0.01), ("r", None), ("s", 0.0)], "id string, valor double")
+    good = spark.createDataFrame([("p", 7.25), ("s", 0.0)], "id string, valor double")
     assert [tuple(r) for r in quality.check_negative(bad, ["valor"]).collect()] == [("valor", 1, "ERROR")]
     assert [tuple(r) for r in quality.check_negative(good, ["valor"]).collect()] == [("valor", 0, "INFO")]
 
@@ -93,6 +93,8 @@ def test_exact_sum_is_order_free_and_rounds_half_up(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     row = df.agg(summary.exact_sum(F.col("v")).alias("s"), summary.exact_sum(F.col("v"), 2).alias("r")).first()
     assert row.s == 4.68 and row.r == 4.68
+    huge = spark.createDataFrame([(1e30,), (2.5,), (1e30,)], "v double").agg(summary.exact_sum(F.col("v"), 2)).first()[0]
+    assert huge == 2e30
     nan = spark.createDataFrame([(1.0,), (NAN,)], "v double").agg(summary.exact_sum(F.col("v"))).first()[0]
     assert math.isnan(nan)
 

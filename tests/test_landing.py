@@ -1,5 +1,6 @@
 """The landed-file parser on made-up bodies, including every kind of dirt."""
 
+import os
 import datetime as dt
 import math
 
@@ -69,8 +70,11 @@ def test_latest_file_only(spark):
 
 def test_fallback_only_for_missing_or_empty(spark, scratch):
     fallback = spark.createDataFrame([("x",) + (None,) * 8], storage.RECORD_SCHEMA)
-    rows, used = storage.read_with_fallback(spark, f"{scratch}/missing", fallback)
+    rows, used, _ = storage.read_with_fallback(spark, f"{scratch}/missing", fallback)
     assert used and rows.count() == 1
+    with open(f"{scratch}/none.json", "w") as fh:
+        fh.write("[]")
+    assert storage.read_with_fallback(spark, scratch, fallback)[1]
     with open(f"{scratch}/bad.json", "w") as fh:
         fh.write("not json\n")
     try:
@@ -106,9 +110,48 @@ def test_streams_survive_restart(spark, scratch):
     totals, tcheck = f"{scratch}/totals", f"{scratch}/totals-ck"
     for part in (names[:2], names[2:]):
         write_files(scratch, part)
-        jobs.dedup_by_id(spark, f"{scratch}/raw", out, check, max_files_per_trigger=1).awaitTermination()
-        jobs.state_sales(spark, f"{scratch}/raw", totals, tcheck, max_files_per_trigger=1).awaitTermination()
+        jobs.dedup_by_id(jobs.landed_file_stream(spark, f"{scratch}/raw", max_files_per_trigger=1), out, check).awaitTermination()
+        jobs.state_sales(jobs.landed_file_stream(spark, f"{scratch}/raw", max_files_per_trigger=1), totals, tcheck).awaitTermination()
     passed = {r.id_transacao: (r.valor, r.arquivo) for r in spark.read.parquet(out).collect()}
     assert passed == {"x": (10.0, names[0]), "y": (5.005, names[1])}
     got = {r.uf: (r.total_vendas, r.qtd_transacoes) for r in spark.read.parquet(totals).collect()}
     assert got == {"SP": (15.01, 2), "RJ": (100.0, 1)}
+
+
+# Made-up bodies that no parser should stop at: half a surrogate pair, deep nesting, an infinite amount.
+HOSTILE = {
+    "raw/lote_1_0.json": '[{"id_transacao": "a", "valor": 1.0}, {"id_transacao": "\\ud83d", "valor": 1.0}]',
+    "raw/lote_2_0.json": "[" * 100_000,
+    "raw/lote_3_0.json": '{"id_transacao": "b", "valor": Infinity}\n{"id_transacao": "c", "valor": NaN}\n{"\\ud83d": 1}\n' + '{"a":' * 100_000,
+}
+
+
+def test_hostile_bodies_cost_no_good_record(spark):
+    stamp = dt.datetime(2025, 1, 1)
+    files = spark.createDataFrame([(k, stamp, v) for k, v in HOSTILE.items()], "caminho string, modificado_em timestamp, conteudo string")
+    items = landing.parse_files(files)
+    assert {r.id_transacao for r in landing.good_records(items).collect()} == {"a", "c", None}
+    rejected = sorted((r.arquivo[9], r.unidade) for r in landing.rejected_items(items).collect())
+    assert rejected == [("1", "registro"), ("2", "arquivo"), ("3", "linha"), ("3", "registro")]
+
+
+def test_recursive_scan_gives_a_row_per_array_element(spark, scratch):
+    os.makedirs(f"{scratch}/a/b")
+    for name, body in {"a/1": '[{"x": 1},\n {"x": 2}]', "a/b/2": '{"x": 3}\n\n{"x": 4}\n', "a/b/3": "[]", "4": ' [{"x": 5}]'}.items():
+        with open(f"{scratch}/{name}.json", "w") as fh:
+            fh.write(body)
+    assert sorted(r.x for r in storage.scan_json_recursive(spark, scratch, glob="*.json").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_event_windows_hold_every_record_in_time(spark, scratch):
+    stamp = dt.datetime(2025, 1, 1, 12)
+    body = "\n".join(
+        f'{{"id_transacao": "{i}", "valor": 1.5, "estado": "SP", "data_evento": "{day}T11:{i:02d}:00"}}'
+        for i, day in enumerate(["2025-01-01"] * 25 + ["2031-01-01"])
+    )
+    files = spark.createDataFrame([("raw/lote_1_0.json", stamp, body)], "caminho string, modificado_em timestamp, conteudo string")
+    files.write.parquet(f"{scratch}/listing")
+    stream = spark.readStream.schema(files.schema).parquet(f"{scratch}/listing")
+    jobs.event_window_sales(stream, f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    windows = jobs.latest_windows(spark, f"{scratch}/out").orderBy("inicio").collect()
+    assert [(r.inicio.minute, r.total_vendas, r.linhas) for r in windows] == [(0, 15.0, 10), (10, 15.0, 10), (20, 7.5, 5)]

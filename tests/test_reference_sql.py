@@ -13,6 +13,8 @@ from txn_refinery.plans.sql import reference_sql
 
 SQL = reference_sql()
 MODULES = (bronze_checks, sales, runs, landing)
+#: The SQL states the stamp of a fixed run time.
+OPTIONS = {"stamp_processed_at": {"run_time": runs.DEFAULT_RUN_TIME}}
 
 
 def report(name):
@@ -49,7 +51,7 @@ def test_report_matches_sql(spark, data_dir, name, folder):
     con.sql("SET TimeZone='UTC'")
     for t in ("transacoes_brutas", "lotes_json", "estados"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    df = report(name)(spark, tables)
+    df = report(name)(spark, tables, **OPTIONS.get(name, {}))
     expected = con.sql(SQL[name])
     assert df.columns == expected.columns
     got = ordered([tuple(norm(v) for v in r) for r in df.collect()])

@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from txn_refinery.functions.text import normalize_state
 
-#: Largest dimension table the operators will broadcast without a shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension table after checking its size; raise when it is too large.
-
-    The count touches only the (small) dimension; the fact side is never scanned for it.
-    """
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"dimension of {rows} rows is too large to broadcast (limit {max_rows})")
-    return F.broadcast(df)
-
-
 def finite_non_negative(c: Column) -> Column:
     """``valor >= 0`` and finite: NULL, NaN and infinities excluded."""
     return (c >= 0) & ~F.isnan(c) & (c != float("inf"))
@@ -34,7 +19,7 @@ def valid_sales(df: DataFrame, amount: str = "valor") -> DataFrame:
 
 def with_known_state(df: DataFrame, states: DataFrame, source: str = "estado", target: str = "uf") -> DataFrame:
     """Keep rows whose state, trimmed and upper-cased, is a code of the state table; add it as ``uf``."""
-    codes = bounded_broadcast(states.select(F.col("uf").alias(target)).distinct())
+    codes = states.select(F.col("uf").alias(target)).distinct()
     return df.withColumn(target, normalize_state(F.col(source))).join(codes, target, "left_semi")
 
 

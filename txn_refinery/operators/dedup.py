@@ -38,8 +38,7 @@ def version_order(key: str = "arquivo") -> F.Column:
 def dedup_latest_by_id(df: DataFrame, key: str = "arquivo") -> DataFrame:
     """The newest version of each non-NULL id, all columns kept.
 
-    ``max_by`` runs as a partial aggregate, so each task keeps one candidate per id before the
-    shuffle instead of sorting every version.
+    ``max_by`` runs as a partial aggregate, so each task sends one candidate per id to the shuffle.
     """
     columns = [c for c in df.columns]
     latest = (
@@ -67,7 +66,9 @@ def duplicate_ids_report(df: DataFrame, key: str = "arquivo") -> DataFrame:
 
 def _row_hash(seed: int) -> F.Column:
     # 31-bit row hashes: their per-file sums cannot overflow a long below 2**32 rows per file
-    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in RECORD_FIELDS]), F.lit(2**31))
+    # the hash passes over NULLs, so each field's NULL flag is hashed too
+    flags = [F.col(c).isNull() for c in RECORD_FIELDS]
+    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in RECORD_FIELDS], *flags), F.lit(2**31))
 
 
 def relanded_files_report(df: DataFrame, key: str = "arquivo") -> DataFrame:
@@ -95,16 +96,17 @@ def duplicate_uploads_report(files: DataFrame) -> DataFrame:
     """Keys whose non-empty body equals, byte for byte, the body of an earlier file.
 
     Files are ordered by modification time, then key; a key listed twice is one file. Bodies
-    are grouped by their SHA-256 and length, so only fixed-size digests are shuffled.
+    are grouped by their SHA-256 and length, so only fixed-size digests are shuffled. The first file
+    of each body is an aggregate joined back, so a body uploaded very often is split over tasks.
     """
     listing = (
         files.where(F.length("conteudo") > 0)
         .select("caminho", "modificado_em", F.sha2("conteudo", 256).alias("_d"), F.length("conteudo").alias("_n"))
         .dropDuplicates(["caminho"])
     )
-    w = Window.partitionBy("_d", "_n").orderBy("modificado_em", "caminho")
+    first = listing.groupBy("_d", "_n").agg(F.min_by("caminho", F.struct("modificado_em", "caminho")).alias("copia_de"))
     return (
-        listing.withColumn("copia_de", F.first("caminho").over(w))
+        listing.join(first, ["_d", "_n"])
         .where(F.col("copia_de") != F.col("caminho"))
         .select("caminho", "copia_de")
     )

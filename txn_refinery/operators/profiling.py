@@ -17,7 +17,6 @@ from txn_refinery.functions.masks import mask_card, mask_tax_id
 from txn_refinery.functions.text import digits_only, normalize_state
 from txn_refinery.functions.times import epoch_micros, ntz_from_epoch_seconds, parse_event_time
 from txn_refinery.functions.validity import card_class, tax_id_class
-from txn_refinery.operators.common import bounded_broadcast
 from txn_refinery.operators.summary import exact_sum
 
 _DAY_US = 86_400 * 1_000_000
@@ -65,7 +64,7 @@ def batch_size_check(df: DataFrame, size: int = 50, key: str = "arquivo") -> Dat
 def state_code_validation(df: DataFrame, states: DataFrame, column: str = "estado") -> DataFrame:
     """Each raw state value with its normalized code, whether that is a real state, and its rows."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("linhas"))
-    codes = bounded_broadcast(states.select(F.col("uf").alias("_uf"), F.lit(True).alias("_known")).distinct())
+    codes = states.select(F.col("uf").alias("_uf"), F.lit(True).alias("_known")).distinct()
     normalized = counts.withColumn("estado_normalizado", normalize_state(F.col(column)))
     return normalized.join(codes, normalized["estado_normalizado"] == codes["_uf"], "left").select(
         column,

@@ -20,6 +20,9 @@ def round_money(c: Column, scale: int = 2) -> Column:
 
 #: Exact type amounts are summed in: each double enters as its shortest decimal text.
 EXACT_MONEY = "decimal(38,10)"
+#: Amounts from here on are summed as doubles, which hold no cents at this size anyway; below it,
+#: ten million million rows cannot overflow the exact type.
+EXACT_BELOW = 1e15
 
 
 def exact_sum(c: Column, scale: int | None = None) -> Column:
@@ -27,12 +30,12 @@ def exact_sum(c: Column, scale: int | None = None) -> Column:
 
     A double sum depends on the order rows arrive in, so a total that lies on a half cent can
     round either way from one run to the next. Summing the amounts as decimals is exact and
-    independent of partitioning; with ``scale`` the exact total is rounded half away from zero.
+    independent of partitioning (amounts below ``EXACT_BELOW``); with ``scale`` the exact total is rounded half away from zero.
     NaN anywhere gives NaN, infinities give infinity (NaN when both signs occur), and a group
     of only NULLs gives NULL.
     """
-    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    total = F.sum(F.when(finite, c.cast(EXACT_MONEY)))
+    total = F.sum(F.when(F.abs(c) < EXACT_BELOW, c.cast(EXACT_MONEY)))
+    huge = F.sum(F.when((F.abs(c) >= EXACT_BELOW) & (F.abs(c) < float("inf")), c))
     if scale is not None:
         total = F.round(total, scale)
     has_nan = F.max(F.isnan(c)) | (F.max(c == F.lit(float("inf"))) & F.max(c == F.lit(float("-inf"))))
@@ -40,6 +43,7 @@ def exact_sum(c: Column, scale: int | None = None) -> Column:
         F.when(has_nan, F.lit(float("nan")))
         .when(F.max(c == F.lit(float("inf"))), F.lit(float("inf")))
         .when(F.max(c == F.lit(float("-inf"))), F.lit(float("-inf")))
+        .when(huge.isNotNull(), huge + F.coalesce(total.cast("double"), F.lit(0.0)))
         .otherwise(total.cast("double"))
     )
 

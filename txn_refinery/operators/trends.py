@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 from txn_refinery.functions.keys import ingestion_date
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import parse_event_time
-from txn_refinery.operators.common import bounded_broadcast
 from txn_refinery.operators.summary import EXACT_MONEY, exact_sum
 
 
@@ -81,7 +80,7 @@ def sales_share(df: DataFrame) -> DataFrame:
 
 def sales_by_region(df: DataFrame, states: DataFrame) -> DataFrame:
     """Rounded sales, non-NULL ids and rows per region; unknown or NULL states are 'desconhecida'."""
-    regions = bounded_broadcast(states.select(F.col("uf").alias("_uf"), "regiao"))
+    regions = states.select(F.col("uf").alias("_uf"), "regiao")
     tagged = df.withColumn("_uf", normalize_state(F.col("estado"))).join(regions, "_uf", "left")
     return tagged.groupBy(F.coalesce("regiao", F.lit("desconhecida")).alias("regiao")).agg(
         exact_sum(F.col("valor"), 2).alias("total_vendas"),

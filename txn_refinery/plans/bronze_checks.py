@@ -134,12 +134,8 @@ def round_money(spark: SparkSession, tables: str) -> DataFrame:
     return bronze_records(spark, tables).select("valor", summary.round_money(F.col("valor")).alias("valor_arredondado"))
 
 
-#: Run time stamped by default, so that repeated runs over the same tables are comparable.
-DEFAULT_RUN_TIME = dt.datetime(2025, 1, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
-
-
-def stamp_processed_at(spark: SparkSession, tables: str, run_time: dt.datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
-    """Every bronze row with one processing time, fixed once for the run (now when None)."""
+def stamp_processed_at(spark: SparkSession, tables: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Every bronze row with one processing time, fixed once for the run (by default its start)."""
     return stamp(bronze_records(spark, tables), run_time)
 
 

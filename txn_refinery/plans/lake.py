@@ -198,7 +198,7 @@ def run_medallion(spark: SparkSession, records: DataFrame, root: str, run_time=N
     stages.append(("bronze", observed.get["rows"], time.perf_counter() - t0))
 
     t0 = time.perf_counter()
-    bronze = spark.read.schema(RECORD_SCHEMA).json(layers[0][1])
+    bronze = spark.read.schema(RECORD_SCHEMA).json(layers[0][1]).select(*RECORD_FIELDS)
     report = build_silver(bronze, layers[1][1], run_time=run_time, show=show)
     stages.append(("silver", report.silver_rows, time.perf_counter() - t0))
 
@@ -224,7 +224,8 @@ def build_silver_by_event_date(bronze: DataFrame, path: str, run_time=None) -> N
     silver = refine(bronze, run_time=run_time).withColumn(
         "dia_evento", F.to_date(parse_event_time(F.col("data_evento")))
     )
-    storage.replace_table(silver, path, ["dia_evento"])
+    # few files a date; dates with very many rows are split over several tasks
+    storage.replace_table(silver.hint("rebalance", "dia_evento"), path, ["dia_evento"])
 
 
 def build_silver_by_ingestion_date(bronze: DataFrame, path: str, run_time=None, dates=None) -> None:
@@ -234,7 +235,14 @@ def build_silver_by_ingestion_date(bronze: DataFrame, path: str, run_time=None,
     if dates is not None:
         wanted = [dt.date.fromisoformat(str(d)) for d in dates]
         source = source.where(ingestion_date(F.col("arquivo")).isin(wanted))
-        storage.replace_partitions(refine(source, run_time=run_time), path, DATE_FOLDERS)
+        silver = refine(source, run_time=run_time)
+        storage.replace_partitions(silver, path, DATE_FOLDERS)
+        # Spark replaces only partitions that get rows; a chosen date left without any becomes empty.
+        filled = {f"{r.ano}-{r.mes}-{r.dia}" for r in silver.select(*DATE_FOLDERS).distinct().collect()}
+        for day in wanted:
+            folder = f"{path.rstrip('/')}/ano={day:%Y}/mes={day:%m}/dia={day:%d}"
+            if day.isoformat() not in filled and storage.path_exists(silver.sparkSession, folder):
+                storage.replace_table(silver.drop(*DATE_FOLDERS).limit(0), folder)
     else:
         storage.replace_table(refine(source, run_time=run_time), path, DATE_FOLDERS)
 
@@ -243,25 +251,22 @@ def build_silver_blocking_nulls(bronze: DataFrame, silver_path: str, quarantine_
                                 required=("id_transacao", "estado"), run_time=None) -> DataFrame:
     """Silver that also blocks rows whose required columns are missing.
 
-    Blocked rows go, with their reason, to a quarantine table beside silver. Returns the blocked
+    Blocked rows go, with their reason, to a quarantine table beside silver. Each table is written
+    by a filtered pass of its own, so nothing has to be held in memory. Returns the blocked
     counts per required column.
     """
     kept = keep_non_negative(bronze)
     reasons = F.array_compact(
         F.array(*[F.when(missing_value(kept, c), F.lit(c)) for c in required])
     )
-    tagged = kept.withColumn("_motivos", reasons).cache()
-    try:
-        blocked = tagged.where(F.size("_motivos") > 0)
-        storage.replace_table(
-            blocked.select(*[c for c in bronze.columns], F.concat_ws(",", "_motivos").alias("motivo"),
-                           run_time_literal(run_time).alias("data_processamento")),
-            quarantine_path,
-        )
-        passed = tagged.where(F.size("_motivos") == 0).drop("_motivos")
-        storage.replace_table(refine(passed, run_time=run_time), silver_path)
-    finally:
-        tagged.unpersist()
+    stamped = run_time_literal(run_time)
+    tagged = kept.withColumn("_motivos", reasons)
+    blocked = tagged.where(F.size("_motivos") > 0)
+    storage.replace_table(
+        blocked.select(*bronze.columns, F.concat_ws(",", "_motivos").alias("motivo"), stamped.alias("data_processamento")),
+        quarantine_path,
+    )
+    storage.replace_table(refine(bronze, required=required).withColumn("data_processamento", stamped), silver_path)
     spark = bronze.sparkSession
     q = spark.read.parquet(quarantine_path)
     return q.select(F.explode(F.split("motivo", ",")).alias("coluna")).groupBy("coluna").agg(

@@ -45,14 +45,12 @@ def schema_drift_report(spark: SparkSession, tables: str, expected=BRONZE_FIELDS
     earliest modification time of those files."""
     objects = _items(spark, tables).where(F.col("campos").isNotNull())
     wanted = F.array(*[F.lit(f) for f in expected])
-    extra = objects.select(
-        "caminho", "modificado_em", F.explode(F.array_except("campos", wanted)).alias("campo"), F.lit("extra").alias("tipo")
-    )
-    absent = objects.select(
-        "caminho", "modificado_em", F.explode(F.array_except(wanted, "campos")).alias("campo"),
-        F.lit("ausente").alias("tipo"),
-    )
-    return extra.unionByName(absent).groupBy("campo", "tipo").agg(
+
+    def findings(fields, kind: str):
+        return F.transform(fields, lambda f: F.struct(f.alias("campo"), F.lit(kind).alias("tipo")))
+
+    found = F.concat(findings(F.array_except("campos", wanted), "extra"), findings(F.array_except(wanted, "campos"), "ausente"))
+    return objects.select("caminho", "modificado_em", F.inline(found)).groupBy("campo", "tipo").agg(
         F.count(F.lit(1)).alias("objetos"),
         F.count_distinct("caminho").alias("arquivos"),
         F.min("modificado_em").alias("primeira_vez"),
@@ -72,7 +70,7 @@ def is_empty(spark: SparkSession, tables: str) -> DataFrame:
     results = [
         ("transacoes_brutas", has_no_rows(bronze)),
         ("negativos_extremos", has_no_rows(bronze.where(F.col("valor") < F.lit(-10_000_000.0)))),
-        ("lotes_json", has_no_rows(bronze_json_validated_read(spark, tables))),
+        ("lotes_json", has_no_rows(landing.good_records(landing.parse_files(landed_files(spark, tables))))),
         ("pasta_vazia", empty_folder),
     ]
     return spark.createDataFrame(results, "entrada string, vazia boolean")

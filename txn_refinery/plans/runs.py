@@ -58,20 +58,12 @@ def sink_json_batched(spark: SparkSession, tables: str, max_rows: int = storage.
     )
 
 
-def _fallback_rows(spark: SparkSession) -> DataFrame:
-    """Three stand-in rows of the nine record fields, used only when bronze has no records."""
-    rows = [
-        ("1", None, 100.0, "Arthur", "123.456.789-00", "1234567812345678", None, None, None),
-        ("2", None, -50.0, "Teste", "111.222.333-44", "0000000000000000", None, None, None),
-        ("3", None, 200.0, "Maria", "999.888.777-66", "1111222233334444", None, None, None),
-    ]
-    return spark.createDataFrame(rows, RECORD_SCHEMA)
-
-
-def scan_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
-    """Read the landed bronze folder, or the fallback rows when it is missing or empty."""
+def scan_with_fallback(spark: SparkSession, tables: str, fallback: DataFrame | None = None) -> DataFrame:
+    """Read the landed bronze folder, or the caller's ``fallback`` (by default no rows) when it is
+    missing or holds no record."""
     root = _landed_bronze(spark, tables, "fallback")
-    records, used = storage.read_with_fallback(spark, f"{root}/raw", _fallback_rows(spark))
+    fallback = spark.createDataFrame([], RECORD_SCHEMA) if fallback is None else fallback
+    records, used, _ = storage.read_with_fallback(spark, f"{root}/raw", fallback)
     print(f"fallback used: {used}")
     return records
 
@@ -111,9 +103,10 @@ def audit_layers(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAU
     """Land bronze, refine silver, summarise gold, then audit the three layers."""
     root = _landed_bronze(spark, tables, "audit")
     layers = lake.lake_layers(root)
-    lake.build_silver(spark.read.schema(RECORD_SCHEMA).json(layers[0][1]), layers[1][1], run_time=run_time, show=False)
+    lake.build_silver(spark.read.schema(RECORD_SCHEMA).json(layers[0][1]).select(*RECORD_FIELDS), layers[1][1],
+                      run_time=run_time, show=False)
     lake.build_gold(spark.read.parquet(layers[1][1]), layers[2][1], show=False)
-    return lake.audit_layers(spark, layers)
+    return lake.audit_layers(spark, layers, {"bronze": RECORD_SCHEMA})
 
 
 def medallion_run(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -233,7 +226,8 @@ def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int
     """Rewrite each ``ano=/mes=/dia=`` folder that holds several files as few large files.
 
     New files are written to a staging folder first; only when that job has succeeded is each
-    old folder moved aside and the new one moved into its place, and the old files deleted.
+    old folder moved aside and the new one moved into its place. A move that fails raises, with the
+    old files back in place; they are deleted only after every folder has been published.
     Returns the folders that were compacted.
     """
     raw = f"{root.rstrip('/')}/raw"
@@ -254,19 +248,25 @@ def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int
     paths = [row["pasta"] for row in per_folder]
     records = spark.read.schema(LANDED_SCHEMA).option("basePath", raw).json(paths)
     rel_col = F.concat(F.lit("ano="), "ano", F.lit("/mes="), "mes", F.lit("/dia="), "dia")
-    files_for = F.create_map(*[x for k, v in wanted.items() for x in (F.lit(k), F.lit(v))])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_FIELDS]), F.element_at(files_for, rel_col))
+    planned = spark.createDataFrame(list(wanted.items()), "pasta string, arquivos long")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_FIELDS]), F.col("arquivos"))
     staging = f"{root.rstrip('/')}/_compact-{uuid.uuid4().hex}"
     (
-        records.repartition(sum(wanted.values()), "ano", "mes", "dia", salt)
-        .write.partitionBy(*DATE_FOLDERS)
+        records.join(planned, rel_col == F.col("pasta"))
+        .repartition(sum(wanted.values()), "pasta", salt)
+        .select(*records.columns)
+        .write.option("ignoreNullFields", "false")
+        .partitionBy(*DATE_FOLDERS)
         .json(staging)
     )
     retired = f"{staging}-retired"
     for rel in wanted:
         storage.make_dirs(spark, f"{retired}/{rel}".rsplit("/", 1)[0])
-        storage.rename_path(spark, f"{raw}/{rel}", f"{retired}/{rel}")
-        storage.rename_path(spark, f"{staging}/{rel}", f"{raw}/{rel}")
+        if not storage.rename_path(spark, f"{raw}/{rel}", f"{retired}/{rel}"):
+            raise OSError(f"could not move {raw}/{rel} aside; it is unchanged, new files are in {staging}")
+        if not storage.rename_path(spark, f"{staging}/{rel}", f"{raw}/{rel}"):
+            back = storage.rename_path(spark, f"{retired}/{rel}", f"{raw}/{rel}")
+            raise OSError(f"could not publish {staging}/{rel}; old files are in {raw if back else retired}/{rel}")
     storage.remove_path(spark, retired)
     storage.remove_path(spark, staging)
     return list(wanted)

@@ -10,8 +10,9 @@ unreadable body, in one pass and with no schema inference:
 * Any other body is JSON Lines. A non-blank line that does not parse is rejected as
   ``'linha'``; blank lines are skipped.
 * An array element or line that parses is a record when it is an object whose ``valor`` is a
-  number, NaN or null, whose ``parcelas`` is a whole number or null and whose other fields are
-  text or null. Otherwise it is rejected as ``'registro'``.
+  finite number, NaN (bare, or quoted as Spark writes it) or null, whose ``parcelas`` is a whole number or null and whose other fields are
+  text or null. Otherwise it is rejected as ``'registro'``. Text that has no UTF-8 form, such as
+  half of a surrogate pair, is no text; a body or line nested too deeply does not parse.
 
 Rejected items keep their exact raw text, so quarantined text is always a substring of the
 body. Splitting a body at exact byte offsets is the one step Spark's JSON functions cannot do,
@@ -56,16 +57,24 @@ def _amount_text(v) -> str | None:
         return None
     if math.isnan(v):
         return "NaN"
-    if math.isinf(v):
-        return "Infinity" if v > 0 else "-Infinity"
     return repr(float(v))
 
 
+def _has_utf8(text: str) -> bool:
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _record(value):
     """The record's fields when ``value`` follows the record rule, else None."""
     if not isinstance(value, dict):
         return None
     valor = value.get("valor")
+    if valor == "NaN":
+        valor = math.nan
     if valor is not None:
         if isinstance(valor, bool) or not isinstance(valor, (int, float)):
             return None
@@ -73,6 +82,8 @@ def _record(value):
             valor = float(valor)
         except OverflowError:
             return None
+        if math.isinf(valor):
+            return None
     parcelas = value.get("parcelas")
     if parcelas is not None:
         if isinstance(parcelas, float) and parcelas.is_integer():
@@ -82,7 +93,7 @@ def _record(value):
     texts = []
     for name in _TEXT:
         x = value.get(name)
-        if x is not None and not isinstance(x, str):
+        if x is not None and not (isinstance(x, str) and _has_utf8(x)):
             return None
         texts.append(x)
     return (*texts, _amount_text(valor), parcelas)
@@ -105,7 +116,7 @@ def _array_elements(body: str, start: int, decoder: json.JSONDecoder):
     while True:
         try:
             value, end = decoder.raw_decode(body, i)
-        except ValueError:
+        except (ValueError, RecursionError):
             return None
         out.append((i, end, value))
         i = _skip_space(body, end)
@@ -121,7 +132,7 @@ def _array_elements(body: str, start: int, decoder: json.JSONDecoder):
 
 
 def _keys(value):
-    return list(value.keys()) if isinstance(value, dict) else None
+    return [k.encode(errors="replace").decode() for k in value] if isinstance(value, dict) else None
 
 
 def split_body(body: str):
@@ -145,7 +156,7 @@ def split_body(body: str):
             continue
         try:
             value = decoder.decode(line)
-        except ValueError:
+        except (ValueError, RecursionError):
             yield start, "linha", False, line, None, None
             continue
         fields = _record(value)
@@ -243,8 +254,8 @@ def file_audit(files: DataFrame, items: DataFrame | None = None) -> DataFrame:
 
 def latest_file_records(files: DataFrame) -> DataFrame:
     """Good records of the newest data file only (greatest time, then greatest key)."""
-    data = distinct_files(files).where(is_data_file(F.col("caminho")))
+    data = files.where(is_data_file(F.col("caminho")))
     newest = data.select(F.max_by("caminho", F.struct("modificado_em", "caminho")).alias("caminho"))
     chosen = data.join(F.broadcast(newest), "caminho", "left_semi")
-    return good_records(parse_files(chosen))
+    return good_records(parse_files(distinct_files(chosen)))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_refinery.schema import DATE_FOLDERS, LANDED_SCHEMA, RECORD_SCHEMA
+from txn_refinery.sources import landing
 
 #: Records per file the upstream producer writes.
 PRODUCER_BATCH_SIZE = 50
@@ -124,7 +125,7 @@ def land_json(
     JSON string ``"NaN"``, which the reader turns back into NaN. Returns the landing folder.
     """
     target = f"{root.rstrip('/')}/raw"
-    writer = df.write.mode("append").partitionBy(*partition_cols)
+    writer = df.write.mode("append").option("ignoreNullFields", "false").partitionBy(*partition_cols)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.json(target)
@@ -140,36 +141,38 @@ def read_landed(spark: SparkSession, root: str, schema=LANDED_SCHEMA) -> DataFra
 
 
 def scan_json_recursive(spark: SparkSession, path: str, schema=None, glob: str | None = None) -> DataFrame:
-    """Read every JSON file below ``path`` at any depth; a one-line array gives a row per element.
+    """Read every JSON file below ``path`` at any depth, with the schema inferred from all of them.
 
-    Without a schema the schema is inferred from all files, in a pass of its own. Folder names
-    do not become columns, since recursive lookup turns partition discovery off.
+    A body that starts with ``[`` is one JSON text, on one line or many, and gives a row per
+    element; any other body is JSON Lines. With a ``schema``, all files must be JSON Lines, which
+    Spark then reads without inference or Python. Folder names do not become columns.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+        reader = spark.read.option("recursiveFileLookup", "true").schema(schema)
+        return (reader.option("pathGlobFilter", glob) if glob else reader).json(path)
+    body = F.col("conteudo")
+    texts = F.when(F.ltrim(F.regexp_replace(body, r"^\s+", "")).startswith("["), F.array(body)).otherwise(F.split(body, "\n"))
+    texts = folder_as_files(spark, path, glob).select(F.explode(texts).alias("t")).where(F.trim("t") != "")
+    return spark.read.json(texts.rdd.map(lambda row: row[0]))  # inference reads strings only from an RDD
 
 
-def read_with_fallback(
-    spark: SparkSession,
-    path: str,
-    fallback: DataFrame,
-    schema=RECORD_SCHEMA,
-) -> tuple[DataFrame, bool]:
-    """Read bronze JSON below ``path``, or ``fallback`` when the source is missing or empty.
+def read_with_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> tuple[DataFrame, bool, DataFrame | None]:
+    """Read bronze JSON below ``path``, or ``fallback`` when the source is missing or holds no record.
 
-    Returns ``(records, fallback_used)``. A source that has files none of which parses raises
-    instead of falling back, so a broken feed never silently becomes the fallback table.
+    Returns ``(records, fallback_used, rejected)``. Files go through the validated read, so one bad
+    record never costs the good ones beside it; ``rejected`` holds its raw text. A source whose
+    items are all rejected raises, so a broken feed never silently becomes the fallback table.
     """
+    fallback = fallback.select(*RECORD_SCHEMA.fieldNames())
     if not has_nonempty_file(spark, path):
-        return fallback.select(*schema.fieldNames()), True
-    records = spark.read.option("recursiveFileLookup", "true").option("mode", "DROPMALFORMED").schema(schema).json(path)
-    if records.isEmpty():
-        raise ValueError(f"no JSON record under {path} could be parsed")
-    return records, False
+        return fallback, True, None
+    items = landing.parse_files(folder_as_files(spark, path))
+    records = landing.good_records(items).drop("arquivo")
+    if not records.isEmpty():
+        return records, False, landing.rejected_items(items)
+    if items.isEmpty():
+        return fallback, True, None
+    raise ValueError(f"no JSON record under {path} could be parsed")
 
 
 def replace_table(df: DataFrame, path: str, partition_cols=()) -> None:

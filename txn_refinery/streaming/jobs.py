@@ -1,4 +1,8 @@
-"""Streaming refinement, totals, de-duplication, alerts and file audit over landed files."""
+"""Streaming refinement, totals, de-duplication, alerts and file audit over landed files.
+
+Each job takes a stream of files, one row ``(caminho, modificado_em, conteudo)`` a file: from a folder
+by ``landed_file_stream``, or from a table that lists the files with their bodies.
+"""
 
 from __future__ import annotations
 
@@ -23,21 +27,30 @@ from txn_refinery.sources.storage import has_nonempty_file
 BATCH_COLUMN = "lote_stream"
 
 
-def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of new files below ``folder``: ``caminho``, ``modificado_em``, ``conteudo``."""
+def landed_file_stream(
+    spark: SparkSession, folder: str, max_bytes_per_trigger: int | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of new files below ``folder``: ``caminho`` (relative to the folder's parent),
+    ``modificado_em`` (as exact as the file system keeps it) and ``conteudo``.
+
+    Micro-batches are best sized by bytes. Files are taken however old they are.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "3650000d")
     )
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(folder).select(
+    files = reader.load(folder).select(
         F.col("path").alias("caminho"),
         F.col("modificationTime").alias("modificado_em"),
         F.decode(F.col("content"), "UTF-8").alias("conteudo"),
     )
+    return relative_keys(files, folder)
 
 
 def relative_keys(files: DataFrame, folder: str) -> DataFrame:
@@ -69,16 +82,14 @@ def _run(query_writer, available_now: bool) -> StreamingQuery:
 
 
 def silver_incremental(
-    spark: SparkSession, folder: str, silver_path: str, quarantine_path: str, checkpoint: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    files: DataFrame, silver_path: str, quarantine_path: str, checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Refine newly landed files into silver (append) and quarantine their rejected items.
 
     Each micro-batch parses its files once; good records pass the silver gate, are masked and
     stamped with the batch's run time; rejected items go to the quarantine table.
     """
-    files = relative_keys(landed_file_stream(spark, folder, max_files_per_trigger), folder)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         items = landing.parse_files(batch).persist()
         try:
@@ -93,12 +104,10 @@ def silver_incremental(
 
 
 def state_sales(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Running rounded sales and non-NULL id counts per normalized state, kept in the stream's
     state store and rewritten whole into ``table`` after every micro-batch."""
-    files = landed_file_stream(spark, folder, max_files_per_trigger)
     records = landing.good_records(landing.parse_files(files))
     totals = (
         records.where(finite_non_negative(F.col("valor")))
@@ -116,19 +125,17 @@ def state_sales(
 
 
 def dedup_by_id(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Pass each transaction id once: the first-arriving record (file time, key, offset) wins,
     later re-sends are dropped. The output table itself is the memory of ids already passed."""
-    files = relative_keys(landed_file_stream(spark, folder, max_files_per_trigger), folder)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         items = landing.parse_files(batch).where("valido AND id_transacao IS NOT NULL")
         first = Window.partitionBy("id_transacao").orderBy("modificado_em", "caminho", "posicao")
         fresh = items.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).select(
             *RECORD_FIELDS, F.col("caminho").alias("arquivo")
         )
+        spark = batch.sparkSession
         if _has_files(spark, table):
             seen = spark.read.parquet(table).where(F.col(BATCH_COLUMN) < batch_id).select("id_transacao")
             fresh = fresh.join(seen, "id_transacao", "left_anti")
@@ -142,12 +149,10 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 
 
 def late_arrivals(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None, min_lag_seconds: int = 86_400,
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True, min_lag_seconds: int = 86_400,
 ) -> StreamingQuery:
     """Alert on records whose UTC event time lies at least ``min_lag_seconds`` before their
     file's arrival. Stateless, so the file sink's log gives exactly-once alerts."""
-    files = relative_keys(landed_file_stream(spark, folder, max_files_per_trigger), folder)
     items = landing.parse_files(files).where("valido")
     evento = parse_event_time(F.col("data_evento"))
     lag_us = F.unix_micros("modificado_em") - epoch_micros(F.col("evento"))
@@ -168,12 +173,9 @@ def late_arrivals(
 
 
 def file_audit(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Append one audit row per arriving file: shape and good and rejected record counts."""
-    files = relative_keys(landed_file_stream(spark, folder, max_files_per_trigger), folder)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         _write_batch(landing.file_audit(batch), table, batch_id)
 
@@ -181,17 +183,20 @@ def file_audit(
 
 
 def event_window_sales(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, lateness: str = "1 hour",
-    window: str = "10 minutes", available_now: bool = True, max_files_per_trigger: int | None = None,
+    files: DataFrame, table: str, checkpoint: str, lateness: str = "1 hour",
+    window: str = "10 minutes", available_now: bool = True,
 ) -> StreamingQuery:
-    """Sales per state in event-time windows. A window is emitted once the watermark (latest
-    event minus ``lateness``) passes its end; records later than that are dropped."""
-    files = landed_file_stream(spark, folder, max_files_per_trigger)
-    records = landing.good_records(landing.parse_files(files)).where(finite_non_negative(F.col("valor")))
+    """Sales per state in event-time windows, each updated as its records arrive.
+
+    A window closes once the watermark (latest event minus ``lateness``) passes its end; records
+    later than that are dropped. Records dated over a day after their file's arrival are left out, so
+    that one wrong clock cannot close every window. ``latest_windows`` reads the table, with the
+    windows still open at their totals so far.
+    """
     instant = F.timestamp_micros(epoch_micros(parse_event_time(F.col("data_evento"))))
+    records = landing.parse_files(files).where("valido").where(finite_non_negative(F.col("valor"))).withColumn("evento", instant)
     windowed = (
-        records.withColumn("evento", instant)
-        .where(F.col("evento").isNotNull())
+        records.where(F.col("evento") <= F.col("modificado_em") + F.expr("INTERVAL 1 DAY"))
         .withWatermark("evento", lateness)
         .groupBy(F.window("evento", window).alias("janela"), normalize_state(F.col("estado")).alias("uf"))
         .agg(F.sum(F.col("valor").cast(EXACT_MONEY)).alias("total_vendas"), F.count(F.lit(1)).alias("linhas"))
@@ -203,8 +208,11 @@ def event_window_sales(
             "linhas",
         )
     )
-    writer = (
-        windowed.writeStream.outputMode("append").format("parquet").option("path", table)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
+    writer = windowed.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _write_batch(batch, table, batch_id))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
+def latest_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The newest totals of every window and state that ``event_window_sales`` has written."""
+    newest = F.max_by(F.struct("total_vendas", "linhas"), BATCH_COLUMN).alias("_v")
+    return spark.read.parquet(table).groupBy("inicio", "fim", "uf").agg(newest).select("inicio", "fim", "uf", "_v.*")
