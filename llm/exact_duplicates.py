@@ -41,6 +41,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     )
     profile = saved(profile, "profile")
     shared = profile.groupBy("length", "start").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = saved(shared, "shared")  # so that the join can split a key of very many copies
     contested = profile.join(shared, ["length", "start"])
     if not digest_all:
         contested = saved(contested, "contested")
@@ -52,7 +53,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         .agg(F.max(F.struct("chars", (-F.col("doc_id")).alias("id"))).alias("best"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    groups = saved(groups, "groups")  # so that the join can split a group of very many copies
+    groups = saved(groups, "groups")
     copies = contested.join(groups, "text_sha256").select("doc_id", (-F.col("best.id")).alias("keep_id"), "group_size")
     digest = F.col("text_sha256")
     if not digest_all:
