@@ -4,12 +4,14 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from txn_refinery.operators import dedup
-from txn_refinery.plans import lake, runs
+from txn_refinery.plans import lake, landing, runs
 from txn_refinery.schema import DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA
 from txn_refinery.sources import storage
+from txn_refinery.sources.tables import bronze_records
 
 KEY = "raw/ano=2024/mes=03/dia={:02d}/lote_{}_0.json"
 
@@ -64,3 +66,35 @@ def test_stamp_is_the_start_time_unless_given(spark):
     start = dt.datetime.now().astimezone()
     stamped = lake.stamp(spark.range(3)).select(F.unix_micros("data_processamento")).distinct().collect()
     assert len(stamped) == 1 and 0 <= stamped[0][0] / 1e6 - start.timestamp() < 60
+
+
+def test_silver_from_landing_accounts_for_everything(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    days = landing.landing_reconciliation(spark, tables)
+    total = days.agg(*[F.sum(c).alias(c) for c in days.columns[1:]]).first()
+    good = landing.bronze_json_validated_read(spark, tables)
+    assert total.bons == total.negativos + total.nulos + total.silver == good.count()
+    assert total.rejeitados == landing.quarantine_bad_records(spark, tables).count()
+    silver = runs.silver_from_landing(spark, tables)
+    assert silver.count() == total.silver == good.where("valor >= 0").count()
+    assert silver.where("cpf_mascarado NOT LIKE '%***.***.***%'").count() == total.cpf_inalterados > 0
+
+
+def test_landing_without_good_records_changes_nothing(spark, scratch):
+    files = spark.createDataFrame([("raw/lote_1_0.json", dt.datetime(2025, 1, 1), "[]")], "caminho string, modificado_em timestamp, conteudo string")
+    with pytest.raises(ValueError, match="no good record"):
+        lake.build_silver_from_landing(files, f"{scratch}/silver", f"{scratch}/quarantine")
+    assert os.listdir(scratch) == []
+
+
+def test_stages_can_be_switched_off(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    rows = {(r.execucao, r.etapa): (r.executada, r.linhas) for r in runs.medallion_optional_stages(spark, tables).collect()}
+    first, second = bronze_records(spark, tables), landing.bronze_json_validated_read(spark, tables)
+    kept = first.select("estado", "valor").union(second.select("estado", "valor")).where("valor >= 0")
+    assert rows == {
+        (1, "bronze"): (True, first.count()), (1, "silver"): (True, first.where("valor >= 0").count()),
+        (1, "gold"): (False, None), (1, "auditoria"): (True, 3),
+        (2, "bronze"): (True, second.count()), (2, "silver"): (True, kept.count()),
+        (2, "gold"): (True, kept.select("estado").distinct().count()), (2, "auditoria"): (False, None),
+    }

@@ -16,7 +16,7 @@ from txn_refinery.operators.masking import apply_masks
 from txn_refinery.operators.quality import keep_non_negative, missing_value
 from txn_refinery.operators.summary import preview, sales_summary, show_preview, total_order
 from txn_refinery.schema import DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA
-from txn_refinery.sources import storage
+from txn_refinery.sources import landing, storage
 
 
 def run_time_literal(run_time: dt.datetime | None = None):
@@ -80,12 +80,14 @@ def refine(df: DataFrame, rules=None, amount: str = "valor", required=(), run_ti
 
 @dataclass
 class SilverReport:
-    """What a silver run saw: rows read, drops by reason, rows written and the negative finding."""
+    """What a silver run saw: rows read, drops by reason, rows written, sensitive values that the
+    masks left as they were, and the negative finding."""
 
     bronze_rows: int
     null_amounts: int
     negative_amounts: int
     silver_rows: int
+    unmasked_values: int
     severity: str = field(init=False)
 
     def __post_init__(self):
@@ -99,25 +101,52 @@ def build_silver(bronze: DataFrame, silver_path: str, run_time=None, rules=None,
     The bronze, NULL-amount and negative-amount counts are observed while the write runs, so
     reporting adds no pass of its own. The preview reads back what was written.
     """
+    masks = DEFAULT_RULES if rules is None else rules
+    unchanged = [((F.col("valor") >= 0) & (mask(F.col(c)) == F.col(c))).cast("int") for c, (_, mask) in masks.items() if c in bronze.columns]
     seen = Observation("bronze")
     observed = bronze.observe(
         seen,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("valor").isNull()).alias("nulls"),
         F.count_if(F.col("valor") < 0).alias("negatives"),
+        *[F.coalesce(F.sum(u), F.lit(0)).alias(f"unmasked_{i}") for i, u in enumerate(unchanged)],
     )
     written = Observation("silver")
     silver = refine(observed, rules=rules, required=required, run_time=run_time)
     silver = silver.observe(written, F.count(F.lit(1)).alias("rows"))
     storage.replace_table(silver, silver_path, partition_cols)
     b, s = seen.get, written.get
-    report = SilverReport(b["rows"], b["nulls"], b["negatives"], s["rows"])
+    report = SilverReport(b["rows"], b["nulls"], b["negatives"], s["rows"], sum(b[f"unmasked_{i}"] for i in range(len(unchanged))))
     if show:
-        print(f"negative amounts: {report.negative_amounts} ({report.severity}); NULL amounts: {report.null_amounts}")
+        print(f"negative amounts: {report.negative_amounts} ({report.severity}); NULL amounts: {report.null_amounts}; "
+              f"sensitive values left unmasked: {report.unmasked_values}")
         show_preview(bronze.sparkSession.read.parquet(silver_path), 5, "silver")
     return report
 
 
+def build_silver_from_landing(files: DataFrame, silver_path: str, quarantine_path: str, run_time=None,
+                              show: bool = True) -> SilverReport:
+    """Refine a whole landing folder, given as its files with their bodies, into silver.
+
+    Files go through the validated read, so a bad record never costs the good ones beside it;
+    rejected items go to the quarantine table with their file and exact raw text. Without any good
+    record this raises, and both tables stay as they were.
+    """
+    spark = files.sparkSession
+    parsed = storage.new_work_dir(spark, "items")
+    landing.parse_files(landing.distinct_files(files)).write.parquet(parsed)
+    items = spark.read.parquet(parsed)
+    good = landing.good_records(items)
+    if good.isEmpty():
+        raise ValueError("the landing folder holds no good record")
+    storage.replace_table(landing.rejected_items(items), quarantine_path)
+    report = build_silver(good, silver_path, run_time=run_time, show=show)
+    if show:
+        print(f"good records: {report.bronze_rows}; rejected items: {spark.read.parquet(quarantine_path).count()}")
+    storage.remove_path(spark, parsed)
+    return report
+
+
 # --------------------------------------------------------------------------- gold
 
 
@@ -181,9 +210,13 @@ def lake_layers(root: str):
 # --------------------------------------------------------------------------- whole run
 
 
-def run_medallion(spark: SparkSession, records: DataFrame, root: str, run_time=None, show: bool = False) -> DataFrame:
+def run_medallion(spark: SparkSession, records: DataFrame, root: str, run_time=None, show: bool = False,
+                  gold: bool = True, audit: bool = True) -> DataFrame:
     """Ingest, refine, summarise and audit over one root, one run time shared by all stages.
 
+    Records are added to those landed before, and silver is rebuilt from all of them. ``gold`` and
+    ``audit`` switch their stage off, which then writes nothing and has no row in the result.
+
     A failure in ingest, silver or gold propagates; an audit failure becomes an 'erro' row.
     Returns ``(etapa, linhas, segundos)`` for each stage that ran.
     """
@@ -202,16 +235,18 @@ def run_medallion(spark: SparkSession, records: DataFrame, root: str, run_time=N
     report = build_silver(bronze, layers[1][1], run_time=run_time, show=show)
     stages.append(("silver", report.silver_rows, time.perf_counter() - t0))
 
-    t0 = time.perf_counter()
-    gold_rows = build_gold(spark.read.parquet(layers[1][1]), layers[2][1], show=show)
-    stages.append(("gold", gold_rows, time.perf_counter() - t0))
-
-    t0 = time.perf_counter()
-    try:
-        audited = audit_layers(spark, layers, {"bronze": RECORD_SCHEMA}, show=show).count()
-    except Exception:  # an audit failure is reported, never raised
-        audited = 0
-    stages.append(("auditoria", audited, time.perf_counter() - t0))
+    if gold:
+        t0 = time.perf_counter()
+        gold_rows = build_gold(spark.read.parquet(layers[1][1]), layers[2][1], show=show)
+        stages.append(("gold", gold_rows, time.perf_counter() - t0))
+
+    if audit:
+        t0 = time.perf_counter()
+        try:
+            audited = audit_layers(spark, layers, {"bronze": RECORD_SCHEMA}, show=show).count()
+        except Exception:  # an audit failure is reported, never raised
+            audited = 0
+        stages.append(("auditoria", audited, time.perf_counter() - t0))
     return spark.createDataFrame(stages, "etapa string, linhas bigint, segundos double")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_refinery.functions.keys import is_data_file
+from txn_refinery.functions.masks import mask_card, mask_tax_id
 from txn_refinery.operators import dedup
 from txn_refinery.operators.quality import is_empty as has_no_rows
 from txn_refinery.schema import BRONZE_FIELDS
@@ -40,6 +42,26 @@ def landing_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     return landing.file_audit(landed_files(spark, tables))
 
 
+def landing_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Account for everything landed per day (UTC): data files, good and rejected items, good records
+    by what the silver gate does with them, and sensitive values that the silver masks leave as they are."""
+    files = landing.distinct_files(landed_files(spark, tables)).where(is_data_file(F.col("caminho")))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("modificado_em") / 86_400_000_000).cast("int"))
+    kept = F.col("valido") & (F.col("valor") >= 0)
+    counts = landing.parse_files(files).groupBy(day.alias("dia")).agg(
+        F.count_if("valido").alias("bons"),
+        F.count_if(~F.col("valido")).alias("rejeitados"),
+        F.count_if(F.col("valido") & (F.col("valor") < 0)).alias("negativos"),
+        F.count_if(F.col("valido") & F.col("valor").isNull()).alias("nulos"),
+        F.count_if(kept).alias("silver"),
+        F.count_if(kept & (mask_tax_id(F.col("cliente_cpf")) == F.col("cliente_cpf"))).alias("cpf_inalterados"),
+        F.count_if(kept & (mask_card(F.col("cartao")) == F.col("cartao"))).alias("cartao_inalterados"),
+    )
+    listed = files.groupBy(day.alias("dia")).agg(F.count(F.lit(1)).alias("arquivos"))
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[1:]]
+    return listed.join(counts, "dia", "left").select("dia", "arquivos", *numbers)
+
+
 def schema_drift_report(spark: SparkSession, tables: str, expected=BRONZE_FIELDS) -> DataFrame:
     """Fields that parsed objects add ('extra') or omit ('ausente'), with objects, files and the
     earliest modification time of those files."""

@@ -115,6 +115,26 @@ def medallion_run(spark: SparkSession, tables: str, run_time: dt.datetime = DEFA
     return lake.run_medallion(spark, bronze_records(spark, tables), root, run_time)
 
 
+def medallion_optional_stages(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Two runs over one growing lake: first the landed records without gold, then the newly landed
+    files without audit. One row per run and stage; ``executada`` is false for a stage switched off."""
+    root = storage.new_work_dir(spark, "medallion-stages")
+    fresh = landing.good_records(landing.parse_files(landing.distinct_files(landed_files(spark, tables))))
+    rows = []
+    for run, (records, gold) in enumerate([(bronze_records(spark, tables), False), (fresh, True)], 1):
+        done = lake.run_medallion(spark, records, root, run_time, gold=gold, audit=not gold)
+        counts = {r.etapa: r.linhas for r in done.collect()}
+        rows += [(run, stage, stage in counts, counts.get(stage)) for stage in ("bronze", "silver", "gold", "auditoria")]
+    return spark.createDataFrame(rows, "execucao int, etapa string, executada boolean, linhas bigint")
+
+
+def silver_from_landing(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Refine all newly landed files into silver through the validated read; read the table back."""
+    root = storage.new_work_dir(spark, "silver-landing")
+    lake.build_silver_from_landing(landed_files(spark, tables), f"{root}/silver", f"{root}/quarantine", run_time)
+    return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
+
+
 def silver_by_event_date(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     path = f"{storage.new_work_dir(spark, 'silver-event')}/silver"
     lake.build_silver_by_event_date(bronze_records(spark, tables), path, run_time)
