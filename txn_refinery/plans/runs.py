@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from txn_refinery.functions import synthetic
 from txn_refinery.functions.keys import batch_epoch, batch_index
-from txn_refinery.operators.summary import sales_summary, total_order
+from txn_refinery.operators.summary import total_order
 from txn_refinery.plans import lake
 from txn_refinery.schema import BRONZE_FIELDS, DATE_FOLDERS, LANDED_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, SILVER_COLUMNS
 from txn_refinery.sources import landing, storage
