@@ -52,7 +52,38 @@ def test_compaction_keeps_every_record(spark, scratch):
     assert len(runs.compact_date_folders(spark, scratch)) == 3
     after = storage.read_landed(spark, scratch).toPandas().sort_values(["valor"], ignore_index=True)
     assert before.equals(after[before.columns]) and len(glob.glob(f"{scratch}/raw/*/*/*/*.json")) < files
-    assert os.listdir(scratch) == ["raw"]
+    (replaced,) = set(os.listdir(scratch)) - {"raw"}
+    assert len(glob.glob(f"{scratch}/{replaced}/*/*/*/*.json")) == files
+
+
+def test_compaction_keeps_unknown_fields_and_refuses_broken_lines(spark, scratch):
+    folder = f"{scratch}/raw/ano=2024/mes=03/dia=05"
+    os.makedirs(folder)
+    bodies = ['{"id_transacao": "a", "canal": "APP"}\n', '[{"id_transacao": "b", "valor": 1.50}]', '{"id_transacao": "c"}']
+    for i, body in enumerate(bodies):
+        with open(f"{folder}/lote_{i}_0.json", "w") as fh:
+            fh.write(body)
+    assert runs.compact_date_folders(spark, scratch) == ["ano=2024/mes=03/dia=05"]
+    (name,) = glob.glob(f"{folder}/*.json")
+    with open(name) as fh:
+        assert sorted(fh.read().splitlines()) == sorted(body.strip() for body in bodies)
+    with open(f"{folder}/lote_9_0.json", "w") as fh:
+        fh.write('[\n{"id_transacao": "d"}\n]')
+    with pytest.raises(ValueError):
+        runs.compact_date_folders(spark, scratch)
+    assert len(glob.glob(f"{folder}/*.json")) == 2
+
+
+def test_merge_replaces_inserts_and_can_be_repeated(spark, scratch):
+    table = f"{scratch}/silver"
+    runs.create_by_id(bronze(spark, [(str(i), float(i), 5) for i in range(20)] + [("3", 33.0, 6)]), table, bucket_rows=5)
+    assert len(os.listdir(f"{table}/_buckets=5")) > 1
+    updates = bronze(spark, [("1", 11.0, 7), ("new", 5.0, 7), (None, 1.0, 7), ("2", -1.0, 7)])
+    want = {str(i): float(i) for i in range(20)} | {"3": 33.0, "1": 11.0, "new": 5.0}
+    for _ in range(2):
+        assert runs.merge_by_id(spark, table, updates, 1) == 1
+        got = spark.read.parquet(table).collect()
+        assert {r.id_transacao: r.valor for r in got} == want and len(got) == len(want)
 
 
 def test_files_with_nulls_in_other_columns_are_not_copies(spark):

@@ -3,7 +3,7 @@
 import os
 
 from txn_refinery.operators import quality
-from txn_refinery.plans import lake
+from txn_refinery.plans import lake, sales
 from txn_refinery.sources.tables import bronze_records
 
 
@@ -17,6 +17,10 @@ def test_quality_report_scans_once(spark, data_dir):
     assert text.count("FileScan") == 1
 
 
+def test_heavy_hitters_take_one_scan(spark, data_dir):
+    assert plan(sales.heavy_hitter_cards(spark, os.path.join(data_dir, "sf0.01"))).count("FileScan") == 1
+
+
 def test_silver_has_no_shuffle_and_no_python(spark, data_dir):
     df = lake.refine(bronze_records(spark, os.path.join(data_dir, "sf0.01")))
     text = plan(df)

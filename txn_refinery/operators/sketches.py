@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 #: HyperLogLog++ relative standard deviation; 1% keeps the error well inside 5% at 5 sigma.
 DISTINCT_RSD = 0.01
@@ -31,26 +32,22 @@ def approx_percentiles(
 
 
 def heavy_hitters(df: DataFrame, value: str, share: float = 0.01, out: str | None = None) -> DataFrame:
-    """Values holding at least ``share`` of the non-NULL rows, with their counts and fractions.
+    """Values holding at least ``share`` of the non-NULL rows, with estimated counts and fractions.
 
-    Pass one is Spark's frequent-items sketch (Misra-Gries with ``2 / share`` counters per
-    task), which returns a superset of every value above ``share / 2``; that candidate list is
-    bounded by the sketch size, whatever the data. Pass two counts the candidates and all
-    non-NULL rows in one aggregate of at most ``2 / share + 1`` groups.
+    One aggregate builds a frequent-items sketch with ``40 / share`` counters per task and counts the
+    rows. An estimate is never below the exact count and at most ``share / 11`` of all rows above
+    it, so no value at the threshold is missed.
     """
     out = out or value
     present = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    found = present.stat.freqItems(["_v"], support=share / 2).first()
-    candidates = [c for c in (found[0] if found else []) if c is not None]
-    bucket = F.when(F.col("_v").isin(candidates), F.col("_v")) if candidates else F.lit(None).cast("string")
-    counts = present.groupBy(bucket.alias(out)).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
+    top = F.expr(f"approx_top_k(_v, {math.ceil(2 / share)}, {math.ceil(40 / share)})")
     return (
-        counts.withColumn("_total", total)
-        .where(F.col(out).isNotNull() & (F.col("_n") >= F.lit(share) * F.col("_total")))
+        present.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total"))
+        .select(F.explode("_top").alias("_t"), "_total")
+        .where(F.col("_t.count") >= F.lit(share) * F.col("_total"))
         .select(
-            out,
-            F.col("_n").cast("double").alias("linhas_aprox"),
-            (F.col("_n") / F.col("_total")).alias("fracao_aprox"),
+            F.col("_t.item").alias(out),
+            F.col("_t.count").cast("double").alias("linhas_aprox"),
+            (F.col("_t.count") / F.col("_total")).alias("fracao_aprox"),
         )
     )

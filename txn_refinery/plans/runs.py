@@ -17,7 +17,7 @@ from txn_refinery.functions import synthetic
 from txn_refinery.functions.keys import batch_epoch, batch_index
 from txn_refinery.operators.summary import total_order
 from txn_refinery.plans import lake
-from txn_refinery.schema import BRONZE_FIELDS, DATE_FOLDERS, LANDED_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, SILVER_COLUMNS
+from txn_refinery.schema import BRONZE_FIELDS, DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA, SILVER_COLUMNS
 from txn_refinery.sources import landing, storage
 from txn_refinery.sources.tables import bronze_records, landed_files, states
 
@@ -171,12 +171,17 @@ def silver_block_critical_nulls(spark: SparkSession, tables: str, run_time: dt.d
 
 # --------------------------------------------------------------------------- merge by id
 
-#: Hash buckets of the id-keyed silver table; a merge rewrites only the buckets it touches.
-ID_BUCKETS = 64
+#: Rows that a hash bucket of a new id-keyed table holds on average.
+BUCKET_ROWS = 1_000_000
 
+#: Folders of an id-keyed table: its number of buckets, then the bucket.
+BUCKET_FOLDERS = ["_buckets", "_bucket"]
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(ID_BUCKETS)).cast("int")
+
+def _in_buckets(df: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("id_transacao"), F.lit(buckets)).cast("int")
+    placed = df.withColumns({"_buckets": F.lit(buckets), "_bucket": bucket})
+    return placed.hint("rebalance", "_bucket")  # few files a bucket
 
 
 def _versioned(df: DataFrame, origin: int) -> DataFrame:
@@ -194,42 +199,42 @@ def _versioned(df: DataFrame, origin: int) -> DataFrame:
 
 def _newest(df: DataFrame) -> DataFrame:
     cols = [c for c in df.columns if c != "_versao"]
-    return (
-        df.groupBy("id_transacao")
-        .agg(F.max_by(F.struct(*cols, "_versao"), F.col("_versao")).alias("_r"))
-        .select("_r.*")
-        .withColumn("_bucket", _bucket(F.col("id_transacao")))
-    )
+    return df.groupBy("id_transacao").agg(F.max_by(F.struct(*cols, "_versao"), F.col("_versao")).alias("_r")).select("_r.*")
+
+
+def create_by_id(records: DataFrame, table: str, origin: int = 0, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Write refined records as a new silver table with the newest version of each id, in as many
+    hash buckets as its size asks for. The number is part of the folder names, where merges find it."""
+    buckets = max(1, -(-records.count() // bucket_rows))
+    _in_buckets(_newest(_versioned(records, origin)), buckets).write.partitionBy(*BUCKET_FOLDERS).parquet(table)
 
 
 def merge_by_id(spark: SparkSession, table: str, updates: DataFrame, origin: int) -> int:
-    """Merge refined updates into an id-keyed silver table partitioned by id hash bucket.
+    """Merge refined updates into a table made by ``create_by_id``.
 
     Matched ids take the newer version, new ids are inserted, and only the buckets the updates
-    touch are rewritten. A rerun of the same merge changes nothing. Returns the update rows
+    touch are rewritten, once. A rerun of the same merge changes nothing. Returns the update rows
     without an id, which are reported and not merged.
     """
+    current = spark.read.parquet(table)
+    buckets = current.select("_buckets").first()[0]
     without_id = Observation("sem_id")
     updates = updates.observe(without_id, F.count_if(F.col("id_transacao").isNull()).alias("n"))
-    incoming = _newest(_versioned(updates, origin))
     staging = storage.new_work_dir(spark, "merge")
-    incoming.write.parquet(staging)
+    _in_buckets(_newest(_versioned(updates, origin)), buckets).write.parquet(staging)
     incoming = spark.read.parquet(staging)
     touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-    current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-    merged = _newest(current.drop("_bucket").unionByName(incoming.drop("_bucket")))
-    staged_merge = f"{staging}-merged"
-    merged.write.partitionBy("_bucket").parquet(staged_merge)
-    storage.replace_partitions(spark.read.parquet(staged_merge), table, ["_bucket"])
+    merged = _newest(current.where(F.col("_bucket").isin(touched)).unionByName(incoming).drop(*BUCKET_FOLDERS))
+    # Spark puts the new partitions in place only after all of them are written
+    storage.replace_partitions(_in_buckets(merged, buckets), table, BUCKET_FOLDERS)
     storage.remove_path(spark, staging)
-    storage.remove_path(spark, staged_merge)
     return without_id.get["n"]
 
 
 def silver_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
     """Start silver from the landed records, merge the newly landed files, read it back."""
     table = f"{storage.new_work_dir(spark, 'silver-upsert')}/silver"
-    _newest(_versioned(bronze_records(spark, tables), 0)).write.partitionBy("_bucket").parquet(table)
+    create_by_id(bronze_records(spark, tables), table)
     fresh = landing.good_records(landing.parse_files(landing.distinct_files(landed_files(spark, tables))))
     skipped = merge_by_id(spark, table, fresh, 1)
     print(f"records without id, not merged: {skipped}")
@@ -245,10 +250,12 @@ def silver_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
 def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> list[str]:
     """Rewrite each ``ano=/mes=/dia=`` folder that holds several files as few large files.
 
-    New files are written to a staging folder first; only when that job has succeeded is each
-    old folder moved aside and the new one moved into its place. A move that fails raises, with the
-    old files back in place; they are deleted only after every folder has been published.
-    Returns the folders that were compacted.
+    Lines are copied as they are, so fields outside the bronze schema stay too. Each line must hold
+    whole records, as ``ingest`` and the producers write them; a body that spreads one record over
+    several lines raises before anything is moved. New files are written to a staging folder first;
+    only when that job has succeeded is each old folder moved aside and the new one moved into its
+    place. A move that fails raises, with the old files back in place. The old files stay in
+    ``<root>/_replaced-...`` for their owner to delete. Returns the folders that were compacted.
     """
     raw = f"{root.rstrip('/')}/raw"
     folder = F.regexp_extract(F.col("path"), r"^(.*)/[^/]+$", 1)
@@ -266,28 +273,33 @@ def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int
         rel = row["pasta"].split("/raw/", 1)[1]
         wanted[rel] = max(1, min(row["arquivos"] - 1, -(-row["bytes"] // target_file_bytes)))
     paths = [row["pasta"] for row in per_folder]
-    records = spark.read.schema(LANDED_SCHEMA).option("basePath", raw).json(paths)
+    lines = spark.read.schema("linha string, ano string, mes string, dia string").option("basePath", raw).text(paths)
     rel_col = F.concat(F.lit("ano="), "ano", F.lit("/mes="), "mes", F.lit("/dia="), "dia")
     planned = spark.createDataFrame(list(wanted.items()), "pasta string, arquivos long")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_FIELDS]), F.col("arquivos"))
-    staging = f"{root.rstrip('/')}/_compact-{uuid.uuid4().hex}"
+    salt = F.pmod(F.xxhash64("linha"), F.col("arquivos"))
+    run = uuid.uuid4().hex
+    staging, retired = f"{root.rstrip('/')}/_compact-{run}", f"{root.rstrip('/')}/_replaced-{run}"
+    broken = Observation("linhas")
     (
-        records.join(planned, rel_col == F.col("pasta"))
+        lines.where(F.trim("linha") != "")
+        .observe(broken, F.count_if(F.col("linha").rlike(r"[\[{]\s*$")).alias("abertas"))
+        .join(planned, rel_col == F.col("pasta"))
         .repartition(sum(wanted.values()), "pasta", salt)
-        .select(*records.columns)
-        .write.option("ignoreNullFields", "false")
-        .partitionBy(*DATE_FOLDERS)
-        .json(staging)
+        .select(*lines.columns)
+        .write.partitionBy(*DATE_FOLDERS)
+        .text(staging)
     )
-    retired = f"{staging}-retired"
+    if broken.get["abertas"]:
+        storage.remove_path(spark, staging)
+        raise ValueError(f"{broken.get['abertas']} lines below {raw} end inside a record; nothing was changed")
     for rel in wanted:
+        storage.change_suffix(spark, f"{staging}/{rel}", ".txt", ".json")
         storage.make_dirs(spark, f"{retired}/{rel}".rsplit("/", 1)[0])
         if not storage.rename_path(spark, f"{raw}/{rel}", f"{retired}/{rel}"):
             raise OSError(f"could not move {raw}/{rel} aside; it is unchanged, new files are in {staging}")
         if not storage.rename_path(spark, f"{staging}/{rel}", f"{raw}/{rel}"):
             back = storage.rename_path(spark, f"{retired}/{rel}", f"{raw}/{rel}")
             raise OSError(f"could not publish {staging}/{rel}; old files are in {raw if back else retired}/{rel}")
-    storage.remove_path(spark, retired)
     storage.remove_path(spark, staging)
     return list(wanted)
 

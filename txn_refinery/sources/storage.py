@@ -89,6 +89,15 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in ``folder`` that end with ``old``."""
+    fs, p = _fs(spark, folder)
+    for status in fs.listStatus(p):
+        path = status.getPath().toString()
+        if path.endswith(old) and not rename_path(spark, path, path[: -len(old)] + new):
+            raise OSError(f"could not rename {path}")
+
+
 def files_below(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: ``path`` and ``modificationTime``, contents not read."""
     return (

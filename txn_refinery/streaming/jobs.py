@@ -12,7 +12,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import epoch_micros, parse_event_time
@@ -21,7 +20,6 @@ from txn_refinery.operators.summary import EXACT_MONEY
 from txn_refinery.plans.lake import refine
 from txn_refinery.schema import RECORD_FIELDS
 from txn_refinery.sources import landing
-from txn_refinery.sources.storage import has_nonempty_file
 
 #: Column holding the micro-batch id in tables written one partition per batch.
 BATCH_COLUMN = "lote_stream"
@@ -128,24 +126,27 @@ def dedup_by_id(
     files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Pass each transaction id once: the first-arriving record (file time, key, offset) wins,
-    later re-sends are dropped. The output table itself is the memory of ids already passed."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        items = landing.parse_files(batch).where("valido AND id_transacao IS NOT NULL")
-        first = Window.partitionBy("id_transacao").orderBy("modificado_em", "caminho", "posicao")
-        fresh = items.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).select(
-            *RECORD_FIELDS, F.col("caminho").alias("arquivo")
-        )
-        spark = batch.sparkSession
-        if _has_files(spark, table):
-            seen = spark.read.parquet(table).where(F.col(BATCH_COLUMN) < batch_id).select("id_transacao")
-            fresh = fresh.join(seen, "id_transacao", "left_anti")
-        _write_batch(fresh, table, batch_id)
-
-    return _run(files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), available_now)
-
+    later re-sends are dropped.
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    return has_nonempty_file(spark, path, ".parquet")
+    Passed ids are kept in the stream's state store, so a micro-batch touches only its own ids and never
+    reads the history. For a long history, choose Spark's RocksDB state store, which keeps them on disk.
+    """
+    items = landing.parse_files(files).where("valido AND id_transacao IS NOT NULL")
+    record = F.struct(*[c for c in RECORD_FIELDS if c != "id_transacao"], F.col("caminho").alias("arquivo"))
+    first = (
+        items.withColumn("_lote", F.current_timestamp())  # one value a micro-batch, the same when it is repeated
+        .groupBy("id_transacao")
+        .agg(
+            F.min_by(record, F.struct("_lote", "modificado_em", "caminho", "posicao")).alias("_r"),
+            F.min("_lote").alias("_de"),
+            F.max("_lote").alias("_ate"),
+        )
+        .where("_de = _ate")  # ids that an earlier micro-batch has passed span two of them
+        .select("id_transacao", "_r.*")
+        .select(*RECORD_FIELDS, "arquivo")
+    )
+    writer = first.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _write_batch(batch, table, batch_id))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def late_arrivals(
