@@ -11,9 +11,9 @@ from llm import exact_duplicates, mixing, near_duplicates, packing, quality
 from llm.storage import saved
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, all columns as they were."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``docs`` without those that ``decisions`` does not keep, all columns as they were."""
+    return docs.join(decisions.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -24,19 +24,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one of each group of documents that are equal but for white space."""
-    return _only(docs, exact_duplicates.exact_duplicates(docs).where("kept"))
+    return _kept(docs, exact_duplicates.exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one of each group of documents linked by near-equal text."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    return _kept(docs, near_duplicates.near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Give each source its share of words, by repeating or leaving out documents.
 
     A document that is taken several times comes in as many rows. The one in which a source's
-    budget ends is cut after its last word. Documents without words are not taken.
+    budget ends is cut after its last word. Documents without words or
+    without an id are not taken.
     """
     taken = mixing.mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id"])
     whole, part = F.floor(F.col("taken") / F.col("size")).cast("int"), F.col("taken") % F.col("size")

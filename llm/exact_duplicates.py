@@ -24,7 +24,8 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     """Group documents (``doc_id`` unique integer, ``text``) that are equal but for white space.
 
     NULL counts as the empty text. Returns ``doc_id``, ``keep_id`` (of the group's longest
-    original text, then smallest id), ``group_size``, ``kept`` and ``text_sha256``.
+    original text, then smallest id), ``group_size``, ``kept`` and ``text_sha256``. Rows without an id
+    are groups of their own; rows that repeat a document count, and get its result.
 
     One scan takes each text's normalised length and the hash of its start. Only documents that
     share both with another go on to a hash of their full text, so ``text_sha256`` is NULL for the
@@ -40,13 +41,15 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         *([_digest(text).alias("text_sha256")] if digest_all else []),
     )
     profile = saved(profile, "profile")
-    shared = profile.groupBy("length", "start").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    named = profile.where("doc_id IS NOT NULL")
+    shared = named.groupBy("length", "start").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     shared = saved(shared, "shared")  # so that the join can split a key of very many copies
-    contested = profile.join(shared, ["length", "start"])
+    contested = named.join(shared, ["length", "start"])
     if not digest_all:
         contested = saved(contested, "contested")
         texts = docs.select(F.col("doc_id").cast("long"), "text").join(contested.select("doc_id"), "doc_id", "left_semi")
-        contested = contested.join(texts.select("doc_id", _digest(text).alias("text_sha256")), "doc_id")
+        digests = texts.select("doc_id", _digest(text).alias("text_sha256")).dropDuplicates(["doc_id"])
+        contested = contested.join(digests, "doc_id")
     contested = saved(contested, "hashed")
     groups = (
         contested.groupBy("text_sha256")
@@ -55,15 +58,16 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     )
     groups = saved(groups, "groups")
     copies = contested.join(groups, "text_sha256").select("doc_id", (-F.col("best.id")).alias("keep_id"), "group_size")
+    copies = copies.dropDuplicates(["doc_id"])
     digest = F.col("text_sha256")
     if not digest_all:
-        profile = profile.join(contested.select("doc_id", "text_sha256"), "doc_id", "left")
+        profile = profile.join(contested.select("doc_id", "text_sha256").dropDuplicates(["doc_id"]), "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return profile.join(copies, "doc_id", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         digest,
     )
 

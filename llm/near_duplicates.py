@@ -167,8 +167,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents (``doc_id`` unique integer, ``text``) that are linked by similarity.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over links,
-    itself included) and ``kept`` (true for that one). Documents without words are linked with
-    nothing. Documents with equal shingle sets are one class, of which one member is compared.
+    itself included) and ``kept`` (true for that one). Documents without words or without an id are
+    linked with nothing; rows that repeat a document get its result. Documents with equal shingle sets are one class, of which one member is compared.
     Within a bucket all are first compared with its smallest member; buckets that still hold
     several components are then compared in full.
     """
@@ -177,11 +177,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"),
         "signatures",
     )
-    classes = signed.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first"))
+    classes = signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first"))
     classes = saved(classes, "classes")  # so that the join below can split a class of very many copies
     members = saved(
         signed.select("doc_id", "set_id", "n_shingles").join(classes, ["set_id", "n_shingles"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")),
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("first")),
         "members",
     )
     firsts = classes.select(F.col("first").alias("doc_id"))
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = component_labels(links)
     component = F.coalesce("component", "first")
     return members.join(labels, F.col("first") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 

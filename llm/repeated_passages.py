@@ -98,7 +98,8 @@ def _rows(doc_id, start, suffixes, digit, covered) -> pa.RecordBatch:
     the group of its digit.
     """
     order = np.lexsort((start, doc_id, covered, digit))
-    same = (digit[order][1:] == digit[order][:-1]) & (covered[order][1:] == covered[order][:-1])
+    equal = [values[order][1:] == values[order][:-1] for values in (digit, covered, doc_id, start)]
+    same = equal[0] & equal[1] & ~(equal[2] & equal[3])  # a repeated row is no earlier text
     again = np.zeros(len(order), bool)
     again[order[1:]] = same
     columns = [doc_id, start.astype(np.int32), suffixes.astype(np.int32), digit.view(np.int64), covered.view(np.int64), again]
@@ -138,10 +139,12 @@ def _sort_groups(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("group", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("digit")))
     group = Window.partitionBy("group", "again")
-    before = F.lag("covered").over(group.orderBy("covered", "doc_id", "start"))
+    place = F.struct("covered", "doc_id", "start")
+    before = F.lag(place).over(group.orderBy("covered", "doc_id", "start"))
+    earlier = (before["covered"] == F.col("covered")) & (before != place)
     several = F.min("covered").over(group) != F.max("covered").over(group)
     return (
-        rows.withColumn("repeats", F.col("again") | F.coalesce(before == F.col("covered"), F.lit(False)))
+        rows.withColumn("repeats", F.col("again") | F.coalesce(earlier, F.lit(False)))
         .withColumn("overlaps", several & ~F.col("repeats"))
         .where("repeats OR overlaps")
         .select("doc_id", "start", "suffixes", "repeats")
@@ -158,7 +161,7 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id`` (a unique integer), or before it in the
     same ``text``. Returns ``doc_id`` and ``runs``, an array of (start, suffixes).
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = saved(_sort_groups(texts.mapInArrow(_first_pass, _ROWS)), "runs")
     partly = texts.join(_by_document(runs.where("NOT repeats")), "doc_id").select("doc_id", "text", "runs")
     single = saved(_sort_groups(partly.mapInArrow(_last_pass, _ROWS)), "suffixes")
@@ -197,7 +200,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a string of ``WINDOW_BYTES`` bytes that also starts earlier.
 
     Strings are judged on the input, not on what is left, and never cross documents; NULL counts as
-    empty. Returns ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes, in order) and ``kept``
+    empty. A row without an id stays whole and counts for no other; rows that repeat a document get
+    its result. Returns ``doc_id``, ``n_bytes``, ``removed`` (spans of bytes, in order) and ``kept``
     (the remaining bytes; a cut may fall inside a character).
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

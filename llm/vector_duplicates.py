@@ -140,11 +140,12 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (smallest id
     reachable over links, itself included) and ``kept`` (true for that one). Vectors that are NULL,
     zero, or hold NULL or non-finite numbers are linked with nothing, and neither are vectors whose
-    length is not the table's most common one. A crowded cell is cut into blocks on both sides.
+    length is not the table's most common one, or those without an id. A crowded cell is cut into
+    blocks on both sides.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.where(sound)
+    usable = vectors.where(sound & F.col("vec_id").isNotNull())
     lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -190,7 +191,7 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
