@@ -139,9 +139,10 @@ def _sort_groups(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("group", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("digit")))
     group = Window.partitionBy("group", "again")
-    place = F.struct("covered", "doc_id", "start")
-    before = F.lag(place).over(group.orderBy("covered", "doc_id", "start"))
-    earlier = (before["covered"] == F.col("covered")) & (before != place)
+    order = group.orderBy("covered", "doc_id", "start")
+    covered, doc_id, start = (F.lag(c).over(order) for c in ("covered", "doc_id", "start"))
+    other = (doc_id != F.col("doc_id")) | (start != F.col("start"))  # a repeated row is no earlier text
+    earlier = (covered == F.col("covered")) & other
     several = F.min("covered").over(group) != F.max("covered").over(group)
     return (
         rows.withColumn("repeats", F.col("again") | F.coalesce(earlier, F.lit(False)))
