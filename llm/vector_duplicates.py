@@ -2,8 +2,9 @@
 
 The two halves of the unit vectors have a codebook each, and the pairs of codewords form a grid
 of cells. Every vector lies in one cell and visits the cells nearest to it, in order of the sum of
-its distances to both codewords. How many cells it visits is measured: enough to reach the target
-share of the true neighbours of a set of query vectors, which are compared with all rows.
+its distances to both codewords. How many cells it visits is measured on query vectors that are
+compared with all others: enough for each of them to reach the target share of its true neighbours.
+Copies count once, as they say nothing about the neighbours of other vectors.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from llm.storage import bounded_sample, saved
 
 #: Two vectors are linked from this cosine.
 COSINE = 0.9
-#: Vectors that the codebooks are fitted on, and vectors that measure the recall.
-CODEBOOK_ROWS, RECALL_QUERIES = 20_000, 200
-#: Share of true neighbours that the visited cells must hold.
+#: Vectors that the codebooks are fitted on, and vectors with neighbours that measure the recall.
+CODEBOOK_ROWS, RECALL_QUERIES = 20_000, 1000
+#: Vectors that are compared with all others, at most, to find those with neighbours.
+MOST_DRAWN = 8 * RECALL_QUERIES
+#: Share of its true neighbours that the cells a vector visits must hold.
 TARGET_RECALL = 0.999
 #: Aim for a cell's vectors, and most vectors of each side that are compared in one group.
 CELL_ROWS, BLOCK = 64, 2000
@@ -72,6 +75,15 @@ class MultiIndex:
         chosen = total.argsort(1, kind="stable")[:, :count]
         return np.take_along_axis(near_words * far.shape[1] + far_words, chosen, 1)
 
+    def cells_needed(self, unit: np.ndarray, homes: np.ndarray, counts: np.ndarray) -> int:
+        """Nearest cells of a vector that hold ``TARGET_RECALL`` of its neighbours, ``counts`` in each of ``homes``."""
+        half = self.first.shape[1]
+        near, far = _distances(unit[None, :half], self.first)[0], _distances(unit[None, half:], self.second)[0]
+        total = (near[:, None] + far).ravel()
+        order = np.argsort(total[homes])
+        last = np.searchsorted(np.cumsum(counts[order]), TARGET_RECALL * counts.sum())
+        return int((total <= total[homes[order[last]]]).sum())
+
 
 def fit_index(vectors: DataFrame, rows: int) -> MultiIndex:
     """Fit both codebooks on the ``CODEBOOK_ROWS`` vectors with the smallest hashes of their ids."""
@@ -81,31 +93,53 @@ def fit_index(vectors: DataFrame, rows: int) -> MultiIndex:
     return MultiIndex(_codebook(units[:, :half], words), _codebook(units[:, half:], words))
 
 
-def cells_to_visit(vectors: DataFrame, index: MultiIndex) -> int:
-    """Number of nearest cells that together hold ``TARGET_RECALL`` of the queries' neighbours.
-
-    ``RECALL_QUERIES`` vectors are compared with every row. Each neighbour's cell has a rank in
-    the query's order of cells; a table of these ranks is all that leaves the tasks.
-    """
-    queries = bounded_sample(vectors, "vec_id", RECALL_QUERIES, "query").toPandas()
+def _needs(vectors: DataFrame, index: MultiIndex, drawn: int) -> np.ndarray:
+    """Compare ``drawn`` vectors with all; the cells that each one with neighbours needs."""
+    queries = bounded_sample(vectors, "vec_id", drawn, "query").toPandas()
     ids, units = queries["vec_id"].to_numpy(), _units(queries["embedding"])
     cells = len(index.first) * len(index.second)
-    order = index.nearest_cells(units, cells)
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(cells)[None, :], 1)
 
-    def ranks(batches):
+    def neighbours(batches):
         for batch in batches:
-            rows = _units(batch["embedding"])
-            q, r = np.nonzero((units @ rows.T >= COSINE) & (ids[:, None] != batch["vec_id"].to_numpy()))
-            home = index.nearest_cells(rows, 1)[:, 0]
-            yield pd.DataFrame({"rank": rank[q, home[r]]}, dtype="int64")
+            for lo in range(0, len(batch), 256):
+                rows = _units(batch["embedding"][lo : lo + 256])
+                others = ids[:, None] != batch["vec_id"].to_numpy()[lo : lo + 256]
+                q, r = np.nonzero((units @ rows.T >= COSINE) & others)
+                found, counts = np.unique(q * cells + index.nearest_cells(rows, 1)[r, 0], return_counts=True)
+                yield pd.DataFrame({"query": found // cells, "cell": found % cells, "n": counts})
+
+    def needed(key, rows):
+        need = index.cells_needed(units[key[0]], rows["cell"].to_numpy(), rows["n"].to_numpy())
+        return pd.DataFrame({"need": [need]})
+
+    found = vectors.mapInPandas(neighbours, "query long, cell long, n long").groupBy("query", "cell").agg(F.sum("n").alias("n"))
+    return found.groupBy("query").applyInPandas(needed, "need long").toPandas()["need"].to_numpy(int)
 
-    found = vectors.mapInPandas(ranks, "rank long").groupBy("rank").count().toPandas().sort_values("rank")
-    if found.empty:
-        return min(cells, 8)
-    reached = found["count"].cumsum() / found["count"].sum() >= TARGET_RECALL
-    return max(min(cells, 8), int(found["rank"][reached].iloc[0]) + 1)
+
+def _needs_at_limit(vectors: DataFrame, index: MultiIndex, count: int) -> np.ndarray:
+    """The cells that ``count`` vectors need to meet a made-up neighbour, in any direction, at cosine ``COSINE``."""
+    units = _units(bounded_sample(vectors, "vec_id", count, "limit").toPandas()["embedding"])
+    aside = np.random.default_rng(5).normal(size=units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    homes = index.nearest_cells(COSINE * units + np.sqrt(1 - COSINE**2) * aside, 1)
+    return np.array([index.cells_needed(unit, home, np.ones(1)) for unit, home in zip(units, homes)])
+
+
+def cells_to_visit(vectors: DataFrame, index: MultiIndex) -> int:
+    """Number of nearest cells in which each measured vector has ``TARGET_RECALL`` of its neighbours.
+
+    ``vectors`` are distinct. More are drawn until ``RECALL_QUERIES`` have neighbours. If neighbours
+    are too rare for that, made-up ones that are as far away as a link allows take the missing places.
+    """
+    rows, drawn = vectors.count(), RECALL_QUERIES
+    needs = _needs(vectors, index, drawn)
+    while len(needs) < RECALL_QUERIES and drawn < min(rows, MOST_DRAWN):
+        drawn = min(8 * drawn, MOST_DRAWN)
+        needs = _needs(vectors, index, drawn)
+    if len(needs) < RECALL_QUERIES and drawn < rows:
+        needs = np.r_[needs, _needs_at_limit(vectors, index, RECALL_QUERIES - len(needs))]
+    return max(min(len(index.first) * len(index.second), 8), needs.max(initial=0))
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -150,8 +184,9 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     if lengths is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     usable = usable.where(F.size("embedding") == lengths["length"])
-    index = fit_index(usable, lengths["count"])
-    visits = cells_to_visit(usable, index)
+    distinct = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "distinct_vectors")
+    index = fit_index(distinct, lengths["count"])
+    visits = int(cells_to_visit(distinct, index))
 
     @F.pandas_udf("array<long>")
     def nearest(embedding: pd.Series) -> pd.Series:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from llm import near_duplicates as near
+from llm import vector_duplicates as vectors
 from llm.components import component_labels
 from llm.exact_duplicates import exact_duplicates
 from llm.vector_duplicates import vector_duplicates
@@ -77,6 +78,31 @@ def test_vector_duplicates_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == expected
 
 
+def test_many_copies_do_not_hide_links_of_other_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 4)
+    rng = np.random.default_rng(2)
+    single = rng.normal(size=(750, 24))
+    rows = np.concatenate([single, single + rng.normal(scale=0.4, size=single.shape), np.repeat(rng.normal(size=(1, 24)), 1500, 0)])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_duplicates(table).collect()}
+    got = np.array([found[i] for i in range(len(rows))])
+    assert (got[1500:] == expected[1500:]).all()
+    assert expected[:1500].sum() > 500
+    assert got[:1500].sum() >= 0.999 * expected[:1500].sum()
+
+
+def test_rare_neighbours_do_not_shorten_the_search(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 4)
+    monkeypatch.setattr(vectors, "RECALL_QUERIES", 100)
+    monkeypatch.setattr(vectors, "MOST_DRAWN", 200)
+    rows = np.random.default_rng(3).normal(size=(2000, 24)).tolist()
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    index = vectors.fit_index(table, len(rows))
+    assert vectors.cells_to_visit(table, index) > 30
+
+
 def test_component_labels_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (101, 101), (100, 101)], "a long, b long")
     labels = {r.node: r.component for r in component_labels(edges).collect()}
