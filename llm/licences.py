@@ -74,7 +74,7 @@ def licence_notices(docs: DataFrame, templates=TEMPLATES, likeness: float = LIKE
     fitting = known.select(
         "licence",
         "expected",
-        F.explode(F.sequence(F.ceil(size * reach).cast("int"), F.floor(size / reach).cast("int"))).alias("n_pairs"),
+        F.explode(F.sequence(F.ceil(size * reach - 1e-9).cast("int"), F.floor(size / reach + 1e-9).cast("int"))).alias("n_pairs"),
     )
     least, most = fitting.agg(F.min("n_pairs"), F.max("n_pairs")).first()
     # A like passage has at least the share ``reach`` of a template's pairs, so it cannot lack all of

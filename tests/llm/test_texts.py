@@ -196,3 +196,9 @@ def test_licence_notices_match_brute_force(spark):
     for i, text in enumerate(texts):
         found = [best(line) for line in (text or "").split("\n")]
         assert rows[10 * (i + 1)].licences == sorted({name for alike, name in found if alike >= 0.8}), text
+
+
+def test_licence_notice_at_the_very_bound_of_likeness(spark):
+    docs = documents(spark, ["This is released under the MIT License."])
+    row = licences.licence_notices(docs, [("MIT", "Released under the MIT License.")]).first()
+    assert (row.licences, row.n_notices) == (["MIT"], 1)
