@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ TEMPLATES = [
 
 
 def _normalised(text: Column) -> Column:
-    """Lower-case words with one space between them, punctuation left out, line breaks kept."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "))
+    """Lower-case words with one space or line break between them, punctuation left out.
+
+    Lines of punctuation and white space alone are blank, and so are CRLF line ends.
+    """
+    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    return F.btrim(F.replace(F.replace(text, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n")), F.lit(" \n"))
 
 
 def _pairs(words: Column) -> Column:
@@ -55,52 +61,92 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(F.slice(words, 1, F.size(words) - 1), after, lambda a, b: F.concat(a, F.lit(" "), b))
 
 
+def _places(values: Column, wanted) -> Column:
+    """Indexes at which ``wanted`` of value and index holds."""
+    return F.filter(F.transform(values, lambda x, i: F.when(wanted(x, i), i)), lambda i: i.isNotNull())
+
+
+def _stretch(key: Column, start: Column, size: Column) -> Column:
+    return F.struct(key.cast("int").alias("key"), start.cast("int").alias("start"), size.cast("int").alias("size"))
+
+
+def _passages(words: Column, mark: str) -> Column:
+    """Stretches between words that start with ``mark``, keyed by their number of pairs."""
+    starts = _places(words, lambda w, i: (i == 0) | w.startswith(mark))
+    ends = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(words)))
+    return F.zip_with(starts, ends, lambda a, b: _stretch(b - a - 1, a, b - a - 1))
+
+
 def licence_notices(docs: DataFrame, templates=TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
     """Find in each document (``doc_id``, ``text``) the passages that match a licence template.
 
-    Passages are the lines of a text and its paragraphs between blank lines. Two passages are alike
-    by the Dice coefficient of their pairs of neighbouring words: twice the pairs in both, divided by
-    all pairs. It can reach ``likeness`` only if both have about as many pairs, so a passage meets
-    only the templates that fit its size.
+    Passages are the lines of a text, its paragraphs between blank lines, and, whatever the line
+    breaks, stretches as long as a template that have one of its telling pairs in the same place.
+    Two passages are alike by the Dice coefficient of their pairs of neighbouring words: twice the
+    pairs in both, divided by all pairs. It can reach ``likeness`` only if both have about as many
+    pairs, so a line or paragraph meets only the templates that fit its size. Of matches that overlap,
+    the one that shares most pairs with its template counts.
     Returns one row a document: ``doc_id``, ``licences`` (names, sorted; empty without a notice,
-    as for NULL), ``n_notices`` (matching passages) and ``likeness`` (of the best match, or NULL).
+    as for NULL), ``n_notices`` (different matching passages) and ``likeness`` (of the best one, or NULL).
     """
     spark = docs.sparkSession
     reach = likeness / (2 - likeness)
     known = spark.createDataFrame(templates, "licence string, wording string").select(
         "licence", _pairs(F.split(_normalised(F.col("wording")), " ")).alias("expected")
     )
-    size = F.size("expected")
-    fitting = known.select(
-        "licence",
-        "expected",
-        F.explode(F.sequence(F.ceil(size * reach - 1e-9).cast("int"), F.floor(size / reach + 1e-9).cast("int"))).alias("n_pairs"),
-    )
-    least, most = fitting.agg(F.min("n_pairs"), F.max("n_pairs")).first()
-    # A like passage has at least the share ``reach`` of a template's pairs, so it cannot lack all of
-    # any larger share than the rest. The longest pairs make that share, as they are the rarest.
-    by_length = F.reverse(F.array_sort(F.transform("expected", lambda p: F.struct(F.length(p), p.alias("pair")))))
-    telling = known.select(F.explode(F.slice(by_length, 1, (size * (1 - reach)).cast("int") + 1)["pair"]))
-    telling = F.array(*(F.lit(row[0]) for row in telling.distinct().collect()))
+    # Keys are numbers of pairs for lines and paragraphs, and negative for stretches lined up with one template.
+    fitting, anchors = [], {}
+    for number, (licence, expected) in enumerate(known.collect(), 1):
+        size = len(expected)
+        sizes = range(math.ceil(size * reach - 1e-9), math.floor(size / reach + 1e-9) + 1)
+        fitting += [(key, licence, expected) for key in (-number, *sizes)]
+        # A like passage has at least the share ``reach`` of a template's pairs, so it cannot lack all of
+        # any larger share than the rest. The longest pairs make that share, as they are the rarest.
+        by_length = sorted(enumerate(expected), key=lambda place: (-len(place[1]), place[1]))
+        for offset, pair in by_length[: int(size * (1 - reach) + 1e-9) + 1]:
+            anchors.setdefault(pair, []).append(F.struct(*map(F.lit, (-number, offset, size))))
+    least, most = min(key for key, *_ in fitting if key > 0), max(key for key, *_ in fitting)
+    fitting = spark.createDataFrame(fitting, "key int, licence string, expected array<string>")
+    telling = F.array(*map(F.lit, anchors))
+    anchors = F.map_from_arrays(telling, F.array(*(F.array(*places) for places in anchors.values())))
+
+    def lined_up(pair: Column) -> Column:
+        def at(i: Column) -> Column:
+            return F.transform(
+                anchors[pair],
+                lambda a: _stretch(a["col1"], F.greatest(i - a["col2"], F.lit(0)), a["col3"] + F.least(i - a["col2"], F.lit(0))),
+            )
+
+        return F.flatten(F.transform(_places(F.col("pairs"), lambda x, _: x == pair), at))
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     clean = docs.select("doc_id", _normalised(F.col("text")).alias("text"))
-    blank = F.col("text").contains("\n\n")
-    paragraphs = F.when(blank, F.transform(F.split("text", "\n\n"), lambda p: F.replace(p, F.lit("\n"), F.lit(" "))))
-    passages = F.concat(F.split("text", "\n"), F.coalesce(paragraphs, F.array().cast("array<string>")))
-    found = (
-        clean.select("doc_id", F.explode(F.transform(passages, lambda p: F.split(F.trim(p), " "))).alias("words"))
-        .withColumn("n_pairs", F.size("words") - 1)
-        .where(F.col("n_pairs").between(least, most))
-        .select("doc_id", "n_pairs", _pairs(F.col("words")).alias("own"))
+    told = clean.withColumn("pairs", _pairs(F.split(F.regexp_replace("text", "\n+", " "), " "))).where(F.arrays_overlap("pairs", telling))
+    words = F.split(F.regexp_replace("text", "(\n+)", " $1"), " ")
+    passages = F.filter(F.concat(_passages(words, "\n"), _passages(words, "\n\n")), lambda p: p["size"].between(least, most))
+    stretches = F.flatten(F.transform(F.array_intersect("pairs", telling), lined_up))
+    matches = (
+        told.select("doc_id", "pairs", F.array_distinct(F.concat(passages, stretches)).alias("places"))
+        .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(p["key"], p["start"], F.slice("pairs", p["start"] + 1, p["size"]).alias("own")))).alias("p"))
+        .select("doc_id", "p.*")
         .where(F.arrays_overlap("own", telling))
-        .join(F.broadcast(fitting), "n_pairs")
-        .withColumn("alike", 2 * F.size(F.array_intersect("own", "expected")) / (F.col("n_pairs") + F.size("expected")))
+        .join(F.broadcast(fitting), "key")
+        .withColumn("shared", F.size(F.array_intersect("own", "expected")))
+        .withColumn("alike", 2 * F.col("shared") / (F.size("own") + F.size("expected")))
         .where(F.col("alike") >= likeness)
-        .groupBy("doc_id", F.xxhash64("own").alias("passage"))
-        .agg(F.max_by("licence", F.struct("alike", "licence")).alias("licence"), F.max("alike").alias("alike"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.count("*").alias("n_notices"), F.max("alike").alias("likeness"))
+        .select("doc_id", F.struct("shared", "alike", "licence", "start", (F.col("start") + F.size("own")).alias("end"), F.xxhash64("own").alias("passage")).alias("match"))
+    )
+    best_first = F.sort_array(F.collect_set("match"), asc=False)
+    apart = F.aggregate(
+        "matches",
+        F.slice("matches", 1, 0),
+        lambda kept, m: F.when(F.exists(kept, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])), kept).otherwise(F.array_append(kept, m)),
+    )
+    found = matches.groupBy("doc_id").agg(best_first.alias("matches")).select("doc_id", apart.alias("kept")).select(
+        "doc_id",
+        F.array_sort(F.array_distinct("kept.licence")).alias("licences"),
+        F.size(F.array_distinct("kept.passage")).cast("long").alias("n_notices"),
+        F.array_max("kept.alike").alias("likeness"),
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",

@@ -194,7 +194,7 @@ def test_licence_notices_match_brute_force(spark):
 
     rows = {r.doc_id: r for r in licences.licence_notices(documents(spark, texts, licence="clash")).collect()}
     for i, text in enumerate(texts):
-        found = [best(line) for line in (text or "").split("\n")]
+        found = [best(line) for line in [*(text or "").split("\n"), text or ""]]
         assert rows[10 * (i + 1)].licences == sorted({name for alike, name in found if alike >= 0.8}), text
 
 
@@ -202,3 +202,24 @@ def test_licence_notice_at_the_very_bound_of_likeness(spark):
     docs = documents(spark, ["This is released under the MIT License."])
     row = licences.licence_notices(docs, [("MIT", "Released under the MIT License.")]).first()
     assert (row.licences, row.n_notices) == (["MIT"], 1)
+
+
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""".split("\n")
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "\n".join(["# sums.py - adds numbers", "#", *(f"# {line}" for line in GPL_HEADER), "#", "# It comes without warranty.", "import os"]),
+        "\r\n".join(["Adds numbers", "", *GPL_HEADER, "", "It comes without warranty."]),
+        "\n".join(["Adds numbers", " ", *GPL_HEADER, " ", "It comes without warranty."]),
+        "\n".join(["/* Adds numbers", *(f" * {line}" for line in GPL_HEADER), " * It comes without warranty. */"]),
+        "We wrote it in spring. This work is licensed under the GNU General Public License, version 3. Tell us what you think of it.",
+    ],
+)
+def test_licence_notices_do_not_depend_on_line_breaks(spark, text):
+    row = licences.licence_notices(documents(spark, [text])).first()
+    assert (row.licences, row.n_notices) == (["GPL-3.0"], 1)
