@@ -186,11 +186,11 @@ def test_licence_notices_match_brute_force(spark):
 
     def pairs(text):
         words = re.findall(r"[^\W_]+", text.lower())
-        return list(zip(words, words[1:]))
+        return set(zip(words, words[1:]))
 
     def best(line):
         own = pairs(line)
-        return max((2 * len(set(own) & set(pairs(w))) / max(1, len(own) + len(pairs(w))), n) for n, w in licences.TEMPLATES)
+        return max((2 * len(own & pairs(w)) / max(1, len(own) + len(pairs(w))), n) for n, w in licences.TEMPLATES)
 
     rows = {r.doc_id: r for r in licences.licence_notices(documents(spark, texts, licence="clash")).collect()}
     for i, text in enumerate(texts):
@@ -223,3 +223,33 @@ the Free Software Foundation, either version 3 of the License, or
 def test_licence_notices_do_not_depend_on_line_breaks(spark, text):
     row = licences.licence_notices(documents(spark, [text])).first()
     assert (row.licences, row.n_notices) == (["GPL-3.0"], 1)
+
+
+def test_common_licences_have_templates(spark):
+    free = "is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} Public License\n * as published by the Free Software Foundation; either version {} of\n * the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+ * Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+ * Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    cases = [
+        ("GPL-2.0", "/* Sums " + free.format("General", "2")),
+        ("LGPL-2.1", "/* Sums " + free.format("Lesser General", "2.1")),
+        ("AGPL-3.0", "/* Sums " + free.format("Affero General", "3")),
+        ("MPL-2.0", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, you can obtain one at http://mozilla.org/MPL/2.0/."),
+        ("BSD-2-Clause", bsd + '\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED\nWARRANTIES ARE DISCLAIMED.'),
+        ("BSD-3-Clause", bsd + "\n * Neither the name of Sums nor the names of its contributors may be used to\n   endorse or promote products derived from this software without specific\n   prior written permission."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("EPL-2.0", "This program and its materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0/"),
+        ("CC0-1.0", "To the extent possible under law, the authors have dedicated all copyright\nand related and neighboring rights to this work to the public domain worldwide."),
+        ("Unlicense", "# This is free and unencumbered software released into\n# the public domain."),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later"),
+        ("CC-BY-SA-3.0", "The text is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ]
+    rows = {r.doc_id: r.licences for r in licences.licence_notices(documents(spark, [text for _, text in cases])).collect()}
+    assert [rows[10 * (i + 1)] for i in range(len(cases))] == [[name] for name, _ in cases]
