@@ -1,13 +1,15 @@
 """Bring prompt, instruction and message tables into one chat template.
 
-The layout of a table is recognised by a fingerprint, a hash of its nested field paths, which
-selects a declarative mapping into canonical turns. Turns are written with control marks around
+The layouts in a table are recognised by fingerprints, hashes of nested field paths, which select
+declarative mappings into canonical turns. Turns are written with control marks around
 them; control strings inside a text are escaped, so every formatted conversation can be read back.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,21 +67,38 @@ _MAPPINGS = {fingerprint(paths): (set(paths), turns) for paths, turns in _LAYOUT
 def canonical_turns(table: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """One row a conversation: ``conv_id`` and ``turns``, an array of (role, text) in order.
 
-    The mapping with the most fields wins whose fingerprint equals that of the fields it shares with
-    the table; other columns do not matter. An unknown layout raises ``ValueError``. NULL roles and
-    texts become empty. In a table of single turns, rows of a conversation stand by ``turn``, NULL
-    first, equal ones by role and text; repeated rows stay.
+    A mapping applies if its fingerprint equals that of the fields it shares with the table; other
+    columns do not matter. Each row takes the one with the most fields of those whose columns are not
+    all NULL in it, so a table can hold rows of several layouts. An unknown layout raises
+    ``ValueError``. NULL roles and texts become empty. Single turns of a conversation stand by
+    ``turn``, NULL first, equal ones by role and text; repeated rows stay.
     """
     paths = field_paths(table.schema)
-    known = [(len(own), turns) for print_, (own, turns) in _MAPPINGS.items() if fingerprint(own & paths) == print_]
+    known = [(own, turns) for print_, (own, turns) in _MAPPINGS.items() if fingerprint(own & paths) == print_]
     if not known:
         raise ValueError(f"no chat mapping for the fields {sorted(paths)}")
-    _, turns = max(known, key=lambda mapping: mapping[0])
-    if turns is None:
-        rows = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-        table = table.groupBy(F.col(id_column).alias("conv_id")).agg(rows.alias("turns"))
-    else:
-        table = table.select(F.col(id_column).alias("conv_id"), F.expr(turns).alias("turns"))
+    known = [(own, turns) for own, turns in known if not any(own < other for other, _ in known)]
+    known.sort(key=lambda mapping: -len(mapping[0]))
+    layout = F.coalesce(*(F.when(_filled(own), i) for i, (own, _) in enumerate(known)), F.lit(0))
+    parts = []
+    for i, (_, turns) in enumerate(known):
+        rows = table.where(layout == i) if len(known) > 1 else table
+        if turns is None:
+            in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+            rows = rows.groupBy(F.col(id_column).alias("conv_id")).agg(in_order.alias("turns"))
+        else:
+            rows = rows.select(F.col(id_column).alias("conv_id"), F.expr(turns).alias("turns"))
+        parts.append(_clean(rows))
+    return reduce(DataFrame.union, parts)
+
+
+def _filled(paths: set[str]) -> Column:
+    """Whether any column of these field paths is not NULL."""
+    return F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in sorted({re.split(r"\W", p)[0] for p in paths})), F.lit(False))
+
+
+def _clean(table: DataFrame) -> DataFrame:
+    """``turns`` as strings, without NULLs."""
     clean = F.transform(
         "turns",
         lambda t: F.struct(

@@ -174,6 +174,19 @@ def test_chat_layouts(spark, schema, row, expected):
     assert [tuple(t) for t in chat.canonical_turns(table).first().turns] == expected
 
 
+def test_chat_rows_of_several_layouts(spark):
+    # conversations made up for this test
+    schema = "conv_id long, messages array<struct<role:string,content:string>>, prompt string, completion string, turn int, role string, text string"
+    rows = [
+        (1, [("user", "a"), ("assistant", "b")], None, None, None, None, None),
+        (2, None, "c", "d", None, None, None),
+        (3, None, None, None, 2, "assistant", "f"),
+        (3, None, None, None, 1, "user", "e"),
+    ]
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {i: [("user", a), ("assistant", b)] for i, a, b in [(1, "a", "b"), (2, "c", "d"), (3, "e", "f")]}
+
+
 def test_unknown_chat_layout_raises(spark):
     with pytest.raises(ValueError, match="no chat mapping"):
         chat.canonical_turns(spark.range(1))
