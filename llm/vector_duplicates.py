@@ -177,7 +177,9 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     length is not the table's most common one, or those without an id. A crowded cell is cut into
     blocks on both sides.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single-precision vectors travel as they are, in half the bytes.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.where(sound & F.col("vec_id").isNotNull())
     lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
