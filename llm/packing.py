@@ -12,6 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from llm.storage import saved
 
@@ -26,11 +27,31 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _SPECIAL = {"<|endoftext|>": 50256}
 
 
-def load_encoder(folder: str) -> tiktoken.Encoding:
-    """The byte_bpe_50k tokenizer, from its rank file in ``folder``."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_SPECIAL)
+class ByteTokenizer:
+    """The byte_bpe_50k tokenizer, from its files in ``folder``.
+
+    Its rank file serves a much faster encoder with the same ids. That one gives up on some texts,
+    such as a million spaces in a row; those go through the tokenizer itself.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_SPECIAL)
+
+    def encode(self, text: str, special: bool = True) -> list[int]:
+        """Ids of a text; strings of special tokens in it give their ids only if ``special``."""
+        try:
+            return self.fast.encode(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:
+            exact = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+            exact.encode_special_tokens = not special
+            return exact.encode(text, add_special_tokens=False).ids
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of each id."""
+        return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -42,11 +63,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """
 
     def pieces(batches):
-        encoder = load_encoder(tokenizer_dir)
+        encoder = ByteTokenizer(tokenizer_dir)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or ""), END_ID], "<u4")
                 first = (len(ids) - 1) % SEQUENCE_TOKENS + 1
                 cuts = [0, *range(first, len(ids) + 1, SEQUENCE_TOKENS)]
                 for piece, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
