@@ -3,13 +3,15 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from txn_refinery.operators import dedup
+from txn_refinery.operators import dedup, trends
 from txn_refinery.plans import lake, landing, runs
 from txn_refinery.schema import DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA
+from txn_refinery.sources import landing as batch_files
 from txn_refinery.sources import storage
 from txn_refinery.sources.tables import bronze_records
 
@@ -56,22 +58,39 @@ def test_compaction_keeps_every_record(spark, scratch):
     assert len(glob.glob(f"{scratch}/{replaced}/*/*/*/*.json")) == files
 
 
-def test_compaction_keeps_unknown_fields_and_refuses_broken_lines(spark, scratch):
-    folder = f"{scratch}/raw/ano=2024/mes=03/dia=05"
-    os.makedirs(folder)
-    bodies = ['{"id_transacao": "a", "canal": "APP"}\n', '[{"id_transacao": "b", "valor": 1.50}]', '{"id_transacao": "c"}']
-    for i, body in enumerate(bodies):
-        with open(f"{folder}/lote_{i}_0.json", "w") as fh:
-            fh.write(body)
+def test_compaction_writes_one_record_a_line_and_leaves_unreadable_folders(spark, scratch):
+    good, bad = f"{scratch}/raw/ano=2024/mes=03/dia=05", f"{scratch}/raw/ano=2024/mes=03/dia=06"
+    records = [f'{{"id_transacao": "{i}", "valor": {i}.50, "canal": "APP\u2028"}}' for i in range(9)]
+    bodies = [  # JSON Lines, an array on one line, one with a record a line, a pretty-printed one, and no records
+        "\n".join(records[:2]), f"[{records[2]}]", "[" + ",\n".join(records[3:6]) + "\n]", " [\n  " + ",\n  ".join(r.replace(", ", ",\n    ") for r in records[6:]) + "]", "[]",
+    ]
+    for folder, extra in ((good, []), (bad, ['[{"id_transacao": "d"'])):
+        os.makedirs(folder)
+        for i, body in enumerate(bodies + extra):
+            with open(f"{folder}/lote_{i}_0.json", "w") as fh:
+                fh.write(body)
     assert runs.compact_date_folders(spark, scratch) == ["ano=2024/mes=03/dia=05"]
-    (name,) = glob.glob(f"{folder}/*.json")
+    (name,) = glob.glob(f"{good}/*.json")
     with open(name) as fh:
-        assert sorted(fh.read().splitlines()) == sorted(body.strip() for body in bodies)
-    with open(f"{folder}/lote_9_0.json", "w") as fh:
-        fh.write('[\n{"id_transacao": "d"}\n]')
-    with pytest.raises(ValueError):
-        runs.compact_date_folders(spark, scratch)
-    assert len(glob.glob(f"{folder}/*.json")) == 2
+        assert sorted(re.sub(" +", " ", line) for line in fh.read().split("\n") if line) == records
+    assert len(glob.glob(f"{bad}/*.json")) == 6
+    read = batch_files.parse_files(storage.folder_as_files(spark, good)).where("valido")
+    assert {r.valor for r in read.collect()} == {i + 0.5 for i in range(9)}
+
+
+def test_every_landed_amount_comes_back(spark, scratch):
+    amounts = [1e300, float("inf"), float("-inf"), float("nan"), None, 0.1, -3.0]
+    rows = bronze(spark, [(str(i), v, 5) for i, v in enumerate(amounts)])
+    lake.ingest(lake.with_ingestion_folders(rows), scratch)
+    records, used, rejected = storage.read_with_fallback(spark, f"{scratch}/raw", rows)
+    assert not used and rejected.isEmpty()
+    assert {r.id_transacao: str(r.valor) for r in records.collect()} == {str(i): str(v) for i, v in enumerate(amounts)}
+
+
+def test_huge_amounts_do_not_stop_the_running_total(spark):
+    rows = lake.with_ingestion_folders(bronze(spark, [("a", 1e30, 5), ("b", 0.1, 5), ("c", 0.2, 6)])).withColumn("uf", F.lit("SP"))
+    days = trends.daily_sales_running_total(rows).orderBy("data_ingestao").collect()
+    assert [(r.total_dia, r.total_acumulado) for r in days] == [(1e30, 1e30), (0.2, 1e30)]
 
 
 def test_merge_replaces_inserts_and_can_be_repeated(spark, scratch):

@@ -135,12 +135,30 @@ def test_hostile_bodies_cost_no_good_record(spark):
     assert rejected == [("1", "registro"), ("2", "arquivo"), ("3", "linha"), ("3", "registro")]
 
 
+def test_quoted_amounts_and_endless_numbers_cost_only_their_record(spark):
+    body = '[{"id_transacao": "a", "valor": "NaN"}, {"id_transacao": "b", "valor": ' + "9" * 5000 + '}, {"id_transacao": "c", "valor": NaN}]'
+    files = spark.createDataFrame([("raw/lote_1_0.json", dt.datetime(2025, 1, 1), body)], "caminho string, modificado_em timestamp, conteudo string")
+    assert [r.id_transacao for r in landing.good_records(landing.parse_files(files)).collect()] == ["c"]
+    assert {r.id_transacao for r in landing.good_records(landing.parse_files(files, own_files=True)).collect()} == {"a", "c"}
+
+
+def test_huge_amounts_do_not_stop_streams(spark, scratch):
+    body = '[{"valor": 1e30, "estado": "SP", "data_evento": "2025-01-01T11:00:00"}, {"valor": 2.5, "estado": "RJ", "data_evento": "2025-01-01T11:00:00"}]'
+    files = spark.createDataFrame([("raw/lote_1_0.json", dt.datetime(2025, 1, 1, 12), body)], "caminho string, modificado_em timestamp, conteudo string")
+    files.write.parquet(f"{scratch}/listing")
+    for job, name in ((jobs.state_sales, "states"), (jobs.event_window_sales, "windows")):
+        job(spark.readStream.schema(files.schema).parquet(f"{scratch}/listing"), f"{scratch}/{name}", f"{scratch}/{name}-check").awaitTermination()
+        assert {r.uf: r.total_vendas for r in spark.read.parquet(f"{scratch}/{name}").collect()} == {"SP": 1e30, "RJ": 2.5}
+
+
 def test_recursive_scan_gives_a_row_per_array_element(spark, scratch):
     os.makedirs(f"{scratch}/a/b")
     for name, body in {"a/1": '[{"x": 1},\n {"x": 2}]', "a/b/2": '{"x": 3}\n\n{"x": 4}\n', "a/b/3": "[]", "4": ' [{"x": 5}]'}.items():
         with open(f"{scratch}/{name}.json", "w") as fh:
             fh.write(body)
-    assert sorted(r.x for r in storage.scan_json_recursive(spark, scratch, glob="*.json").collect()) == [1, 2, 3, 4, 5]
+    scanned = storage.scan_json_recursive(spark, scratch, glob="*.json")
+    assert sorted(r.x for r in scanned.collect()) == [1, 2, 3, 4, 5]
+    assert "Python" not in scanned._jdf.queryExecution().toString()
 
 
 def test_event_windows_hold_every_record_in_time(spark, scratch):

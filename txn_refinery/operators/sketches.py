@@ -51,3 +51,26 @@ def heavy_hitters(df: DataFrame, value: str, share: float = 0.01, out: str | Non
             (F.col("_t.count") / F.col("_total")).alias("fracao_aprox"),
         )
     )
+
+
+#: Size of stored sketches (log2 of their buckets): 0.8 % standard error in at most 16 KB.
+STORED_SKETCH = 14
+
+
+def distinct_sketches(df: DataFrame, keys, value: str, out: str = "resumo") -> DataFrame:
+    """One mergeable sketch of the distinct non-NULL ``value`` per key; it holds hashes, not values."""
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(value, STORED_SKETCH).alias(out))
+
+
+def rolling_distinct(sketches: DataFrame, day: str, spans: dict[str, int], sketch: str = "resumo") -> DataFrame:
+    """Estimates of the distinct values in the days up to and including each stored day.
+
+    ``spans`` maps an output column to its number of calendar days. Days without a sketch add nothing.
+    """
+    ends = F.explode(F.sequence(F.col(day), F.date_add(day, max(spans.values()) - 1))).alias("_fim")
+    spread = sketches.select(F.col(day).alias("_dia"), sketch, ends)
+    age = F.date_diff("_fim", "_dia")
+    merged = [F.hll_union_agg(F.when(age < days, F.col(sketch))).alias(name) for name, days in spans.items()]
+    estimates = [F.hll_sketch_estimate(name).cast("double").alias(name) for name in spans]
+    days = sketches.select(F.col(day).alias("_fim"))
+    return spread.join(days, "_fim", "left_semi").groupBy("_fim").agg(*merged).select(F.col("_fim").alias(day), *estimates)

@@ -25,6 +25,19 @@ EXACT_MONEY = "decimal(38,10)"
 EXACT_BELOW = 1e15
 
 
+def money_parts(c: Column) -> tuple[Column, Column]:
+    """Aggregates that together hold the sum of finite amounts: an exact one, and one of the amounts
+    too large for it. Both can be summed up again; ``whole_money`` puts them together."""
+    large = F.abs(c) >= EXACT_BELOW
+    return F.sum(F.when(~large, c.cast(EXACT_MONEY))), F.sum(F.when(large, c))
+
+
+def whole_money(exact: Column, large: Column, scale: int | None = None) -> Column:
+    """The sum that ``money_parts`` holds, as a double; rounded half away from zero with ``scale``."""
+    exact = (exact if scale is None else F.round(exact, scale)).cast("double")
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))
+
+
 def exact_sum(c: Column, scale: int | None = None) -> Column:
     """Sum of doubles computed exactly in decimal, then returned as a double.
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txn_refinery.functions.keys import ingestion_date
-from txn_refinery.functions.text import normalize_state
+from txn_refinery.functions.text import cpf_digits, normalize_state, with_normalized_city
 from txn_refinery.functions.times import parse_event_time
-from txn_refinery.operators.summary import EXACT_MONEY, exact_sum
+from txn_refinery.operators.summary import exact_sum, money_parts, whole_money
 
 
 def daily_sales_running_total(df: DataFrame, key: str = "arquivo") -> DataFrame:
@@ -21,15 +21,14 @@ def daily_sales_running_total(df: DataFrame, key: str = "arquivo") -> DataFrame:
 
     Input amounts are finite; both totals are exact decimal sums returned as doubles.
     """
-    daily = df.groupBy("uf", ingestion_date(F.col(key)).alias("data_ingestao")).agg(
-        F.sum(F.col("valor").cast(EXACT_MONEY)).alias("_dia")
-    )
+    exact, large = money_parts(F.col("valor"))
+    daily = df.groupBy("uf", ingestion_date(F.col(key)).alias("data_ingestao")).agg(exact.alias("_exato"), large.alias("_grande"))
     w = Window.partitionBy("uf").orderBy("data_ingestao").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "uf",
         "data_ingestao",
-        F.col("_dia").cast("double").alias("total_dia"),
-        F.sum("_dia").over(w).cast("double").alias("total_acumulado"),
+        whole_money(F.col("_exato"), F.col("_grande")).alias("total_dia"),
+        whole_money(F.sum("_exato").over(w), F.sum("_grande").over(w)).alias("total_acumulado"),
     )
 
 
@@ -101,3 +100,32 @@ def installment_mix(df: DataFrame) -> DataFrame:
     """Rows, sales and share of the uf's rows per (uf, parcelas); NULL parcelas is its own group."""
     mix = df.groupBy("uf", "parcelas").agg(F.count(F.lit(1)).alias("linhas"), exact_sum(F.col("valor")).alias("total_vendas"))
     return mix.withColumn("fracao", F.col("linhas") / F.sum("linhas").over(Window.partitionBy("uf")))
+
+
+#: Level of a subtotal by its ``grouping_id`` over (region, state, city).
+PLACE_LEVELS = {0: "cidade", 1: "estado", 3: "regiao", 7: "pais"}
+
+
+def sales_subtotals(df: DataFrame, states: DataFrame) -> DataFrame:
+    """Sales, ids and distinct customers per city, state, region and country, in one scan.
+
+    ``nivel`` tells a subtotal from a group whose state or city is NULL. Rows are first summed up per
+    place and customer, so that the rollup expands those sums and not the sales.
+    """
+    exact, large = money_parts(F.col("valor"))
+    parts = df.groupBy(normalize_state(F.col("estado")).alias("uf"), "cidade", cpf_digits(F.col("cliente_cpf")).alias("_cpf")).agg(
+        exact.alias("_exato"), large.alias("_grande"), F.count("id_transacao").alias("_ids")
+    )
+    placed = with_normalized_city(parts).join(states.select("uf", F.col("regiao").alias("_regiao")), "uf", "left")
+    placed = placed.withColumn("regiao", F.coalesce("_regiao", F.lit("desconhecida")))
+    level = F.create_map(*[F.lit(x) for pair in PLACE_LEVELS.items() for x in pair])
+    return (
+        placed.rollup("regiao", "uf", "cidade_normalizada")
+        .agg(
+            F.grouping_id().cast("int").alias("_nivel"),
+            whole_money(F.sum("_exato"), F.sum("_grande")).alias("total_vendas"),
+            F.sum("_ids").alias("qtd_transacoes"),
+            F.count_distinct("_cpf").alias("clientes"),
+        )
+        .select(level[F.col("_nivel")].alias("nivel"), "regiao", "uf", "cidade_normalizada", "total_vendas", "qtd_transacoes", "clientes")
+    )

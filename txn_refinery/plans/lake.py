@@ -53,12 +53,16 @@ def ingest(df: DataFrame, root: str, max_records_per_file: int | None = storage.
     """Append records (with ``ano``, ``mes``, ``dia`` text columns) as JSON under ``root``/raw.
 
     Nothing is validated, masked or de-duplicated. Returns the landing folder and, when asked,
-    previews the most recently landed file.
+    previews the newest file of the latest date folder among those just written to.
     """
-    folder = storage.land_json(df.select(*fields, *DATE_FOLDERS), root, DATE_FOLDERS, max_records_per_file)
+    landed = Observation("pastas")
+    latest = F.max(F.struct(*DATE_FOLDERS)).alias("ultima")
+    records = df.select(*fields, *DATE_FOLDERS)
+    folder = storage.land_json(records.observe(landed, latest) if show else records, root, DATE_FOLDERS, max_records_per_file)
     if show:
         spark = df.sparkSession
-        newest = storage.latest_file(spark, folder)
+        day = landed.get["ultima"]
+        newest = storage.latest_file(spark, "/".join([folder, *[f"{d}={day[d]}" for d in DATE_FOLDERS]])) if day and all(day) else None
         if newest:
             show_preview(spark.read.schema(RECORD_SCHEMA).json(newest), 5, f"latest batch: {newest}")
     return folder

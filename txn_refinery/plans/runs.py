@@ -250,9 +250,9 @@ def silver_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
 def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int = 128 * 1024 * 1024) -> list[str]:
     """Rewrite each ``ano=/mes=/dia=`` folder that holds several files as few large files.
 
-    Lines are copied as they are, so fields outside the bronze schema stay too. Each line must hold
-    whole records, as ``ingest`` and the producers write them; a body that spreads one record over
-    several lines raises before anything is moved. New files are written to a staging folder first;
+    Every record is copied as it was written, on a line of its own, so fields outside the bronze schema
+    stay too; arrays, on one line or many, are taken apart. A folder without records, or with an array
+    that does not parse, stays as it is. New files are written to a staging folder first;
     only when that job has succeeded is each old folder moved aside and the new one moved into its
     place. A move that fails raises, with the old files back in place. The old files stay in
     ``<root>/_replaced-...`` for their owner to delete. Returns the folders that were compacted.
@@ -272,26 +272,27 @@ def compact_date_folders(spark: SparkSession, root: str, target_file_bytes: int
     for row in per_folder:
         rel = row["pasta"].split("/raw/", 1)[1]
         wanted[rel] = max(1, min(row["arquivos"] - 1, -(-row["bytes"] // target_file_bytes)))
-    paths = [row["pasta"] for row in per_folder]
-    lines = spark.read.schema("linha string, ano string, mes string, dia string").option("basePath", raw).text(paths)
+    run = uuid.uuid4().hex
+    staging, retired = f"{root.rstrip('/')}/_compact-{run}", f"{root.rstrip('/')}/_replaced-{run}"
+    files = storage.folder_as_files(spark, [row["pasta"] for row in per_folder])
+    key = F.concat(F.lit("raw/"), F.substring_index("caminho", "/raw/", -1))
+    taken_apart = storage.new_work_dir(spark, "lines")
+    landing.files_as_lines(files.withColumn("caminho", key)).write.parquet(taken_apart)
+    lines = lake.with_ingestion_folders(spark.read.parquet(taken_apart), "caminho")
     rel_col = F.concat(F.lit("ano="), "ano", F.lit("/mes="), "mes", F.lit("/dia="), "dia")
+    found = lines.groupBy(rel_col.alias("pasta")).agg(F.count_if(F.col("linha").isNull()).alias("ilegiveis"))
+    whole = {row["pasta"] for row in found.collect() if not row["ilegiveis"]}
+    wanted = {rel: count for rel, count in wanted.items() if rel in whole}
     planned = spark.createDataFrame(list(wanted.items()), "pasta string, arquivos long")
     salt = F.pmod(F.xxhash64("linha"), F.col("arquivos"))
-    run = uuid.uuid4().hex
-    staging, retired = f"{root.rstrip('/')}/_compact-{run}", f"{root.rstrip('/')}/_replaced-{run}"
-    broken = Observation("linhas")
     (
-        lines.where(F.trim("linha") != "")
-        .observe(broken, F.count_if(F.col("linha").rlike(r"[\[{]\s*$")).alias("abertas"))
-        .join(planned, rel_col == F.col("pasta"))
-        .repartition(sum(wanted.values()), "pasta", salt)
-        .select(*lines.columns)
+        lines.join(planned, rel_col == F.col("pasta"))
+        .repartition(max(1, sum(wanted.values())), "pasta", salt)
+        .select("linha", *DATE_FOLDERS)
         .write.partitionBy(*DATE_FOLDERS)
         .text(staging)
     )
-    if broken.get["abertas"]:
-        storage.remove_path(spark, staging)
-        raise ValueError(f"{broken.get['abertas']} lines below {raw} end inside a record; nothing was changed")
+    storage.remove_path(spark, taken_apart)
     for rel in wanted:
         storage.change_suffix(spark, f"{staging}/{rel}", ".txt", ".json")
         storage.make_dirs(spark, f"{retired}/{rel}".rsplit("/", 1)[0])

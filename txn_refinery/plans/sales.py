@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from txn_refinery.functions.keys import ingestion_date
 from txn_refinery.functions.text import card_digits, cpf_digits, with_normalized_city
-from txn_refinery.operators import customers, graph, sampling, sketches, summary, trends
+from txn_refinery.operators import cards, customers, dedup, graph, sampling, sketches, summary, trends
 from txn_refinery.operators.common import valid_sales, with_known_state
 from txn_refinery.operators.quality import keep_non_negative
+from txn_refinery.sources import storage
 from txn_refinery.sources.tables import bronze_records, states
 
 
@@ -81,14 +82,35 @@ def installment_mix_by_state(spark: SparkSession, tables: str) -> DataFrame:
 def sales_by_city(spark: SparkSession, tables: str) -> DataFrame:
     """Rounded sales, rows and distinct cards per city, case, padding and accent form ignored."""
     df = with_normalized_city(valid_sales(bronze_records(spark, tables)))
-    cards = F.regexp_replace(F.col("cartao"), r"[ \-]", "")
+    card = F.regexp_replace(F.col("cartao"), r"[ \-]", "")
     return df.groupBy("cidade_normalizada").agg(
         summary.exact_sum(F.col("valor"), 2).alias("total_vendas"),
         F.count(F.lit(1)).alias("linhas"),
-        F.count_distinct(F.when(F.length(cards) > 0, cards)).alias("cartoes_distintos"),
+        F.count_distinct(F.when(F.length(card) > 0, card)).alias("cartoes_distintos"),
     )
 
 
+def sales_subtotals_by_place(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales and customers per city, state, region and country, written as a gold table and read back."""
+    path = f"{storage.new_work_dir(spark, 'gold-places')}/vendas_por_lugar"
+    storage.replace_table(trends.sales_subtotals(valid_sales(bronze_records(spark, tables)), states(spark, tables)), path)
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------- fraud review
+
+
+def card_purchase_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Series of purchases on one card with at most ten minutes between them. Shows card numbers."""
+    return cards.purchase_bursts(cards.card_purchases(dedup.dedup_latest_by_id(bronze_records(spark, tables))))
+
+
+def impossible_travel_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases within an hour after one on the same card in another state. Shows card numbers."""
+    purchases = cards.card_purchases(dedup.dedup_latest_by_id(bronze_records(spark, tables)))
+    return cards.impossible_travel(purchases, states(spark, tables))
+
+
 # --------------------------------------------------------------------------- sketches
 
 

@@ -10,8 +10,9 @@ unreadable body, in one pass and with no schema inference:
 * Any other body is JSON Lines. A non-blank line that does not parse is rejected as
   ``'linha'``; blank lines are skipped.
 * An array element or line that parses is a record when it is an object whose ``valor`` is a
-  finite number, NaN (bare, or quoted as Spark writes it) or null, whose ``parcelas`` is a whole number or null and whose other fields are
-  text or null. Otherwise it is rejected as ``'registro'``. Text that has no UTF-8 form, such as
+  finite number, NaN or null, whose ``parcelas`` is a whole number or null and whose other fields are
+  text or null. Spark writes NaN and infinities as quoted text; files that this library landed are read
+  with ``own_files``, which takes that text as an amount. Otherwise it is rejected as ``'registro'``. Text that has no UTF-8 form, such as
   half of a surrogate pair, is no text; a body or line nested too deeply does not parse.
 
 Rejected items keep their exact raw text, so quarantined text is always a substring of the
@@ -24,8 +25,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -68,13 +71,18 @@ def _has_utf8(text: str) -> bool:
     return True
 
 
-def _record(value):
+#: How Spark's JSON writer spells amounts that JSON has no number for.
+_WRITTEN_AMOUNTS = ("NaN", "Infinity", "-Infinity")
+
+
+def _record(value, own_files: bool = False):
     """The record's fields when ``value`` follows the record rule, else None."""
     if not isinstance(value, dict):
         return None
     valor = value.get("valor")
-    if valor == "NaN":
-        valor = math.nan
+    written = valor if own_files and valor in _WRITTEN_AMOUNTS else None
+    if written:
+        valor = None
     if valor is not None:
         if isinstance(valor, bool) or not isinstance(valor, (int, float)):
             return None
@@ -96,7 +104,12 @@ def _record(value):
         if x is not None and not (isinstance(x, str) and _has_utf8(x)):
             return None
         texts.append(x)
-    return (*texts, _amount_text(valor), parcelas)
+    return (*texts, written or _amount_text(valor), parcelas)
+
+
+def _whole_number(digits: str) -> int | float:
+    """A JSON integer; one too long for any field becomes a float, so that it costs only its own record."""
+    return int(digits) if len(digits) < 400 else float(digits)
 
 
 def _skip_space(body: str, i: int) -> int:
@@ -135,9 +148,19 @@ def _keys(value):
     return [k.encode(errors="replace").decode() for k in value] if isinstance(value, dict) else None
 
 
-def split_body(body: str):
+def record_lines(body: str) -> list[str] | None:
+    """The body's items as JSON Lines, one a line, each as it was written; None if the body is an array
+    that does not parse. Line breaks inside an array's element are white space and become spaces."""
+    lead = len(body) - len(body.lstrip())
+    if body[lead : lead + 1] != "[":
+        return [line for line in body.split("\n") if line.strip()]
+    elements = _array_elements(body, lead, json.JSONDecoder(parse_int=_whole_number))
+    return None if elements is None else [re.sub(r"[\r\n]+", " ", body[lo:hi]) for lo, hi, _ in elements]
+
+
+def split_body(body: str, own_files: bool = False):
     """Yield ``(offset, unit, ok, raw_text, keys, fields)`` for every item of one file body."""
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_int=_whole_number)
     lead = len(body) - len(body.lstrip())
     if body[lead : lead + 1] == "[":
         elements = _array_elements(body, lead, decoder)
@@ -145,7 +168,7 @@ def split_body(body: str):
             yield 0, "arquivo", False, body, None, None
             return
         for offset, end, value in elements:
-            fields = _record(value)
+            fields = _record(value, own_files)
             raw = None if fields else body[offset:end]
             yield offset, "registro", fields is not None, raw, _keys(value), fields
         return
@@ -159,20 +182,33 @@ def split_body(body: str):
         except (ValueError, RecursionError):
             yield start, "linha", False, line, None, None
             continue
-        fields = _record(value)
+        fields = _record(value, own_files)
         yield start, "registro", fields is not None, (None if fields else line), _keys(value), fields
 
 
+def files_as_lines(files: DataFrame) -> DataFrame:
+    """Every record of the files as it was written, one a row: ``caminho``, ``linha``. An array that does
+    not parse gives one row without a line."""
+
+    def lines(batches):
+        for pdf in batches:
+            bodies = [record_lines(body) for body in pdf["conteudo"]]
+            rows = [(key, line) for key, found in zip(pdf["caminho"], bodies) for line in ([None] if found is None else found)]
+            yield pd.DataFrame(rows, columns=["caminho", "linha"])
+
+    return files.select("caminho", "conteudo").mapInPandas(lines, "caminho string, linha string")
+
+
 _EMPTY = (None,) * (len(_TEXT) + 2)
 
 
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_batches(batches: Iterator[pd.DataFrame], own_files: bool = False) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for key, stamp, body in zip(pdf["caminho"], pdf["modificado_us"], pdf["conteudo"]):
             if body is None:
                 continue
-            for offset, unit, ok, text, keys, fields in split_body(body):
+            for offset, unit, ok, text, keys, fields in split_body(body, own_files):
                 rows.append((key, stamp, offset, unit, ok, text, keys, *(fields or _EMPTY)))
         out = pd.DataFrame(rows, columns=_ITEM_COLUMNS)
         out["parcelas"] = out["parcelas"].astype("Int64")
@@ -184,7 +220,7 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["caminho"])
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, own_files: bool = False) -> DataFrame:
     """Every item of every data file (keys ending ``.json``); see the module docstring.
 
     Columns: ``caminho``, ``modificado_em``, ``posicao`` (character offset of the item in the
@@ -194,7 +230,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     data = files.where(is_data_file(F.col("caminho"))).select(
         "caminho", F.unix_micros("modificado_em").alias("modificado_us"), "conteudo"
     )
-    items = data.mapInPandas(_split_batches, _ITEM_SCHEMA)
+    items = data.mapInPandas(partial(_split_batches, own_files=own_files), _ITEM_SCHEMA)
     return items.select(
         "caminho",
         F.timestamp_micros("modificado_us").alias("modificado_em"),

@@ -89,6 +89,24 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file to the place of another one, which readers see either old or new where the file system
+    can do so in one step."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, source = _fs(spark, src)
+    _, target = _fs(spark, dst)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(source, target, options)
+
+
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders directly in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().toString() for status in fs.listStatus(p)]
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files in ``folder`` that end with ``old``."""
     fs, p = _fs(spark, folder)
@@ -108,8 +126,8 @@ def files_below(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def folder_as_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Files below ``path`` as ``caminho``, ``modificado_em``, ``conteudo`` (UTF-8 text)."""
+def folder_as_files(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
+    """Files below ``path`` (one folder or several) as ``caminho``, ``modificado_em``, ``conteudo`` (UTF-8 text)."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -131,7 +149,7 @@ def land_json(
     The date columns must already hold zero-padded text. Files are written in parallel, one
     set per task, each capped at ``max_records_per_file`` records (``None`` for no cap).
     Existing files are left as they are. Non-ASCII text is written unescaped and NaN as the
-    JSON string ``"NaN"``, which the reader turns back into NaN. Returns the landing folder.
+    JSON string ``"NaN"`` (infinities likewise), which ``read_with_fallback`` turns back. Returns the landing folder.
     """
     target = f"{root.rstrip('/')}/raw"
     writer = df.write.mode("append").option("ignoreNullFields", "false").partitionBy(*partition_cols)
@@ -162,7 +180,9 @@ def scan_json_recursive(spark: SparkSession, path: str, schema=None, glob: str |
     body = F.col("conteudo")
     texts = F.when(F.ltrim(F.regexp_replace(body, r"^\s+", "")).startswith("["), F.array(body)).otherwise(F.split(body, "\n"))
     texts = folder_as_files(spark, path, glob).select(F.explode(texts).alias("t")).where(F.trim("t") != "")
-    return spark.read.json(texts.rdd.map(lambda row: row[0]))  # inference reads strings only from an RDD
+    # Spark's reader takes a dataset of strings, which Python has no type for
+    strings = getattr(texts._jdf, "as")(spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read._jreader.json(strings), spark)
 
 
 def read_with_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> tuple[DataFrame, bool, DataFrame | None]:
@@ -175,7 +195,7 @@ def read_with_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> t
     fallback = fallback.select(*RECORD_SCHEMA.fieldNames())
     if not has_nonempty_file(spark, path):
         return fallback, True, None
-    items = landing.parse_files(folder_as_files(spark, path))
+    items = landing.parse_files(folder_as_files(spark, path), own_files=True)
     records = landing.good_records(items).drop("arquivo")
     if not records.isEmpty():
         return records, False, landing.rejected_items(items)

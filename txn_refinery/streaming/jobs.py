@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import epoch_micros, parse_event_time
 from txn_refinery.operators.common import finite_non_negative
-from txn_refinery.operators.summary import EXACT_MONEY
+from txn_refinery.operators.summary import money_parts, whole_money
 from txn_refinery.plans.lake import refine
 from txn_refinery.schema import RECORD_FIELDS
 from txn_refinery.sources import landing
@@ -107,16 +107,16 @@ def state_sales(
     """Running rounded sales and non-NULL id counts per normalized state, kept in the stream's
     state store and rewritten whole into ``table`` after every micro-batch."""
     records = landing.good_records(landing.parse_files(files))
+    exact, large = money_parts(F.col("valor"))
     totals = (
         records.where(finite_non_negative(F.col("valor")))
         .groupBy(normalize_state(F.col("estado")).alias("uf"))
-        .agg(F.sum(F.col("valor").cast(EXACT_MONEY)).alias("_soma"), F.count("id_transacao").alias("qtd_transacoes"))
+        .agg(exact.alias("_exato"), large.alias("_grande"), F.count("id_transacao").alias("qtd_transacoes"))
     )
+    total = whole_money(F.col("_exato"), F.col("_grande"), 2).alias("total_vendas")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("uf", F.round("_soma", 2).cast("double").alias("total_vendas"), "qtd_transacoes").write.mode(
-            "overwrite"
-        ).parquet(table)
+        batch.select("uf", total, "qtd_transacoes").write.mode("overwrite").parquet(table)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -195,17 +195,18 @@ def event_window_sales(
     windows still open at their totals so far.
     """
     instant = F.timestamp_micros(epoch_micros(parse_event_time(F.col("data_evento"))))
+    exact, large = money_parts(F.col("valor"))
     records = landing.parse_files(files).where("valido").where(finite_non_negative(F.col("valor"))).withColumn("evento", instant)
     windowed = (
         records.where(F.col("evento") <= F.col("modificado_em") + F.expr("INTERVAL 1 DAY"))
         .withWatermark("evento", lateness)
         .groupBy(F.window("evento", window).alias("janela"), normalize_state(F.col("estado")).alias("uf"))
-        .agg(F.sum(F.col("valor").cast(EXACT_MONEY)).alias("total_vendas"), F.count(F.lit(1)).alias("linhas"))
+        .agg(exact.alias("_exato"), large.alias("_grande"), F.count(F.lit(1)).alias("linhas"))
         .select(
             F.col("janela.start").alias("inicio"),
             F.col("janela.end").alias("fim"),
             "uf",
-            F.round("total_vendas", 2).cast("double").alias("total_vendas"),
+            whole_money(F.col("_exato"), F.col("_grande"), 2).alias("total_vendas"),
             "linhas",
         )
     )
