@@ -26,8 +26,10 @@ CLASSES = FREQUENT + ENDINGS
 CONTEXT, WIDTH = 2, 16
 #: Words whose counts go to every task (12 bytes each); the counts of all others are joined.
 LISTED_WORDS = 1 << 17
-#: Tokens and noise samples in a training step; tokens that a task trains on at least, in repeated passes.
-STEP_TOKENS, NOISE, LEAST_TOKENS = 4096, 32, 1 << 20
+#: Tokens and noise samples in a training step.
+STEP_TOKENS, NOISE = 4096, 32
+#: A task with few tokens repeats its first batch until it has seen ``LEAST_TOKENS``, but so many times at most.
+LEAST_TOKENS, MOST_PASSES = 1 << 20, 64
 
 END = np.uint64(0)
 _LETTER = np.zeros(256, bool)
@@ -210,7 +212,7 @@ def _train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
                 classes, _ = vocabulary.look_up(tokens)
                 blocks.append((tokens.contexts(classes).astype(np.int16), classes.astype(np.int16)))
             size = sum(len(classes) for _, classes in blocks)
-            for _ in range(-(-LEAST_TOKENS // size) if size and not seen else 1):
+            for _ in range(min(MOST_PASSES, -(-LEAST_TOKENS // size)) if size and not seen else 1):
                 for contexts, classes in blocks:
                     model.train(contexts.astype(np.int64), classes.astype(np.int64), random, memory)
             seen += size
@@ -228,18 +230,19 @@ def _train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     return model
 
 
-_SCORES = "doc_id long, n_tokens long, n_known long, counts double, score double, others array<long>"
+_SCORES = "row long, doc_id long, n_tokens long, n_known long, counts double, score double, others array<long>"
 
 
 def score_texts(docs: DataFrame, may_learn: Callable[[Column], Column]) -> DataFrame:
-    """Log10 probability of every document (``doc_id`` unique integer, ``text``), NULL being empty.
+    """Log10 probability of every document (``doc_id`` integer, ``text``), NULL being empty.
 
     The model learns from all documents for which ``may_learn`` of the id column holds. Returns
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in the training text),
     ``train_tokens``, ``base_score`` (from smoothed word counts alone) and ``score``. Without any
-    training text all tokens are unknown and ``score`` equals ``base_score``.
+    training text all tokens are unknown and ``score`` equals ``base_score``. Repeated rows count each time
+    and have equal scores; rows without an id are scored and never learned from.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lessons = docs.where(may_learn(F.col("doc_id")))
     counts = saved(count_words(lessons), "word_counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -255,7 +258,7 @@ def score_texts(docs: DataFrame, may_learn: Callable[[Column], Column]) -> DataF
 
     def score(batches):
         for batch in batches:
-            for row, data, bounds in text_blocks(batch.column(1)):
+            for row, data, bounds in text_blocks(batch.column(2)):
                 tokens, texts = Tokens.of(data, bounds), len(bounds) - 1
                 classes, count = vocabulary.look_up(tokens)
                 one, two = tokens.contexts(classes)
@@ -267,23 +270,24 @@ def score_texts(docs: DataFrame, may_learn: Callable[[Column], Column]) -> DataF
                 cuts = np.searchsorted(tokens.text[open_words], np.arange(texts + 1)).astype(np.int32)
                 columns = [
                     batch.column(0).slice(row, texts),
+                    batch.column(1).slice(row, texts),
                     pa.array(np.bincount(tokens.text, minlength=texts)),
                     pa.array(np.bincount(tokens.text, count > 0, texts).astype(np.int64)),
                     pa.array(np.bincount(tokens.text, share, texts)),
                     pa.array(np.bincount(tokens.text, logs, texts)),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens.words[open_words].view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "counts", "score", "others"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_known", "counts", "score", "others"])
 
     scored = saved(docs.mapInArrow(score, _SCORES), "scores")
     others = (
-        scored.select("doc_id", F.explode("others").alias("word"))
+        scored.select("row", F.explode("others").alias("word"))
         .join(counts.select("word", "count"), "word")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1.0)).alias("more"))
     )
     more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("others").join(others, "doc_id", "left").select(
+    return scored.drop("others").join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -54,13 +54,15 @@ class ByteTokenizer:
         return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False) -> DataFrame:
     """Tokenise ``text`` and cut it into pieces of at most ``SEQUENCE_TOKENS`` ids.
 
     Every document ends with ``END_ID``; NULL counts as empty. All pieces but the first are full.
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``, the checksum of the
-    piece's ids as little-endian 32-bit numbers.
+    piece's ids as little-endian 32-bit numbers; and with ``with_ids`` the ``ids`` themselves. Repeated
+    rows and rows without an id give pieces like all others.
     """
+    schema = _PIECES if with_ids else _PIECES.remove(len(_PIECES) - 1)
 
     def pieces(batches):
         encoder = ByteTokenizer(tokenizer_dir)
@@ -71,17 +73,19 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 first = (len(ids) - 1) % SEQUENCE_TOKENS + 1
                 cuts = [0, *range(first, len(ids) + 1, SEQUENCE_TOKENS)]
                 for piece, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    rows.append((doc_id, piece, lo, hi - lo, zlib.crc32(ids[lo:hi].tobytes())))
+                    own = [ids[lo:hi].astype(np.int32)] if with_ids else []
+                    rows.append((doc_id, piece, lo, hi - lo, zlib.crc32(ids[lo:hi].tobytes()), *own))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=_PIECES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     )
 
 
 _PIECES = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
+     ("ids", pa.list_(pa.int32()))]
 )
 
 
@@ -181,21 +185,26 @@ def pack(pieces: DataFrame) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset``; pieces of a sequence leave no gap.
 
     Full pieces are sequences of their own, with negative numbers. The others are dealt at random
-    into groups of about ``GROUP_PIECES``, each packed by best fit and then by local search.
+    into groups of about ``GROUP_PIECES``, each packed by best fit and then by local search. Their ids,
+    if there are any, stay out of that and join their places afterwards.
     """
-    pieces = saved(pieces, "pieces")
+    with_ids = "ids" in pieces.columns
+    pieces = saved(pieces.withColumn("_row", F.monotonically_increasing_id()) if with_ids else pieces, "pieces")
     full = pieces.where(F.col("length") == SEQUENCE_TOKENS)
     full = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     rest = pieces.where(F.col("length") < SEQUENCE_TOKENS)
     groups = max(1, round(rest.count() / GROUP_PIECES))
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
     packed = (
-        rest.withColumn("group", group)
+        rest.drop("ids")
+        .withColumn("group", group)
         .repartition(groups, "group")
         .groupBy("group")
-        .applyInPandas(_pack_group, full.schema)
+        .applyInPandas(_pack_group, full.drop("ids").schema)
     )
-    return full.union(packed)
+    if not with_ids:
+        return full.union(packed)
+    return full.unionByName(packed.join(rest.select("_row", "ids"), "_row")).drop("_row")
 
 
 def document_packing(spark, tables: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ Copies count once, as they say nothing about the neighbours of other vectors.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -168,26 +169,11 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.r_[v, h], "b": np.r_[of_v, of_h], "links": np.r_[counts, np.zeros(len(h), np.int64)]})
 
 
-def vector_duplicates(vectors: DataFrame) -> DataFrame:
-    """Link the vectors (``vec_id`` unique integer, ``embedding`` array) with cosine >= ``COSINE``.
-
-    Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (smallest id
-    reachable over links, itself included) and ``kept`` (true for that one). Vectors that are NULL,
-    zero, or hold NULL or non-finite numbers are linked with nothing, and neither are vectors whose
-    length is not the table's most common one, or those without an id. A crowded cell is cut into
-    blocks on both sides.
-    """
-    # Single-precision vectors travel as they are, in half the bytes.
-    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
-    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.where(sound & F.col("vec_id").isNotNull())
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == lengths["length"])
+def _links(usable: DataFrame, rows: int) -> DataFrame:
+    """Compare ``rows`` sound vectors of one length; see ``_compare`` for the result. A crowded cell is cut
+    into blocks on both sides."""
     distinct = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "distinct_vectors")
-    index = fit_index(distinct, lengths["count"])
+    index = fit_index(distinct, rows)
     visits = int(cells_to_visit(distinct, index))
 
     @F.pandas_udf("array<long>")
@@ -213,14 +199,33 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     )
     v_block = F.when(F.col("visits"), F.col("own")).otherwise(F.col("other"))
     h_block = F.when(F.col("visits"), F.col("other")).otherwise(F.col("own"))
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (
         blocks.select("vec_id", "embedding", "visits", "cell", v_block.alias("v_block"), h_block.alias("h_block"))
         .repartition(tasks, "cell", "v_block", "h_block")
         .groupBy("cell", "v_block", "h_block")
         .applyInPandas(_compare, "a long, b long, links long")
     )
-    compared = saved(compared, "compared")
+    return saved(compared, "compared")
+
+
+def vector_duplicates(vectors: DataFrame) -> DataFrame:
+    """Link the vectors (``vec_id`` unique integer, ``embedding`` array) with cosine >= ``COSINE``.
+
+    Returns ``vec_id``, ``n_links`` (vectors linked directly), ``component_id`` (smallest id
+    reachable over links, itself included) and ``kept`` (true for that one). Vectors that are NULL,
+    zero, or hold NULL or non-finite numbers are linked with nothing, and neither are those without an
+    id. Vectors link only with others of their length; each length is searched on its own.
+    """
+    # Single-precision vectors travel as they are, in half the bytes.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = vectors.where(sound & F.col("vec_id").isNotNull())
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    compared = reduce(DataFrame.union, [_links(usable.where(F.size("embedding") == n["length"]), n["count"]) for n in lengths])
     links = compared.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     labels = component_labels(compared).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
