@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
-    return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]))
+    """Tokenise the documents and pack them into training sequences; ``ids`` holds each piece's tokens."""
+    return packing.pack(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], with_ids=True))
 
 
 STAGES = [
