@@ -246,7 +246,8 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str) -> tuple[DataFrame, DataFr
     index = saved(index_documents(docs, tokenizer_dir), "token_links")
     bitmaps = index.where("pair IS NOT NULL").select("block", "pair", "plane", "size", "documents")
     pairs = pair_counts(bitmaps.drop("documents"))
-    scored = bitmaps.join(pairs.select("pair", "links", "best"), "pair").groupBy("block").applyInArrow(
+    # The pairs grow with the corpus, so they are merged and never broadcast, however few they are.
+    scored = bitmaps.join(pairs.select("pair", "links", "best").hint("merge"), "pair").groupBy("block").applyInArrow(
         _return_scores, "block long, slot int, n_best long, count_sum long"
     )
     zero = F.lit(0).cast("long")
