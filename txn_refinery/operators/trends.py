@@ -129,3 +129,48 @@ def sales_subtotals(df: DataFrame, states: DataFrame) -> DataFrame:
         )
         .select(level[F.col("_nivel")].alias("nivel"), "regiao", "uf", "cidade_normalizada", "total_vendas", "qtd_transacoes", "clientes")
     )
+
+
+def receivables_schedule(purchases: DataFrame) -> DataFrame:
+    """Money due per month and state when each purchase is paid in equal monthly parts from the next month on.
+
+    ``parcelas`` is the number of parts; NULL means one. Purchases are summed up by month, state and
+    number of parts first, so that only those sums are spread over the months.
+    """
+    evento = parse_event_time(F.col("data_evento"))
+    parts = F.coalesce("parcelas", F.lit(1))
+    exact, large = money_parts(F.col("valor"))
+    sums = (
+        purchases.where(evento.isNotNull() & parts.between(1, 12))
+        .groupBy(F.trunc(evento.cast("date"), "month").alias("_mes"), normalize_state(F.col("estado")).alias("uf"), parts.cast("int").alias("_n"))
+        .agg(whole_money(exact, large).alias("_total"), F.count(F.lit(1)).alias("_compras"))
+    )
+    due = sums.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_k"))
+    month = F.date_format(F.add_months("_mes", F.col("_k")), "yyyy-MM")
+    return due.groupBy(month.alias("mes_vencimento"), "uf").agg(
+        F.sum(F.col("_total") / F.col("_n")).alias("a_receber"), F.sum("_compras").alias("partes")
+    )
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, those who bought again in each later month.
+
+    ``purchases`` have ``cpf_digitos``. They are first summed up per customer and month, so each customer
+    has few rows when the first month is looked up.
+    """
+    evento = parse_event_time(F.col("data_evento"))
+    exact, large = money_parts(F.col("valor"))
+    months = (
+        purchases.where(evento.isNotNull())
+        .groupBy("cpf_digitos", F.trunc(evento.cast("date"), "month").alias("_mes"))
+        .agg(exact.alias("_exato"), large.alias("_grande"))
+        .withColumn("_primeiro", F.min("_mes").over(Window.partitionBy("cpf_digitos")))
+    )
+    later = (F.months_between("_mes", "_primeiro")).cast("int")
+    active = months.groupBy("_primeiro", later.alias("meses_depois")).agg(
+        F.count(F.lit(1)).alias("ativos"), whole_money(F.sum("_exato"), F.sum("_grande")).alias("total_vendas")
+    )
+    size = F.max(F.when(F.col("meses_depois") == 0, F.col("ativos"))).over(Window.partitionBy("_primeiro"))
+    return active.withColumn("clientes", size).select(
+        F.date_format("_primeiro", "yyyy-MM").alias("coorte"), "meses_depois", "clientes", "ativos", (F.col("ativos") / F.col("clientes")).alias("retencao"), "total_vendas"
+    )

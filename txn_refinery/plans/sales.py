@@ -97,6 +97,17 @@ def sales_subtotals_by_place(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def receivables_schedule(spark: SparkSession, tables: str) -> DataFrame:
+    """Money due per month and state from the instalments of each transaction's newest version."""
+    return trends.receivables_schedule(valid_sales(dedup.dedup_latest_by_id(bronze_records(spark, tables))))
+
+
+def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each first month buy again in later ones."""
+    purchases = valid_sales(dedup.dedup_latest_by_id(bronze_records(spark, tables)))
+    return trends.cohort_retention(customers.with_cpf_digits(purchases))
+
+
 # --------------------------------------------------------------------------- fraud review
 
 
