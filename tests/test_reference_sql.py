@@ -8,11 +8,11 @@ import os
 import duckdb
 import pytest
 
-from txn_refinery.plans import bronze_checks, landing, runs, sales
+from txn_refinery.plans import bronze_checks, customers, landing, runs, sales
 from txn_refinery.plans.sql import reference_sql
 
 SQL = reference_sql()
-MODULES = (bronze_checks, sales, runs, landing)
+MODULES = (bronze_checks, sales, runs, landing, customers)
 #: The SQL states the stamp of a fixed run time.
 OPTIONS = {"stamp_processed_at": {"run_time": runs.DEFAULT_RUN_TIME}}
 
