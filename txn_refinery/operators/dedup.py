@@ -50,17 +50,16 @@ def dedup_latest_by_id(df: DataFrame, key: str = "arquivo") -> DataFrame:
 
 
 def duplicate_ids_report(df: DataFrame, key: str = "arquivo") -> DataFrame:
-    """Ids on two or more rows, with their copies, distinct files and distinct versions."""
+    """Ids on two or more rows, with their copies, distinct files and distinct versions.
+
+    Ids are counted first, so that only the rows of repeated ones take part in the distinct counts.
+    """
     record = F.struct(*RECORD_FIELDS)
+    copies = df.where(F.col("id_transacao").isNotNull()).groupBy("id_transacao").agg(F.count(F.lit(1)).alias("copias")).where("copias >= 2")
     return (
-        df.where(F.col("id_transacao").isNotNull())
-        .groupBy("id_transacao")
-        .agg(
-            F.count(F.lit(1)).alias("copias"),
-            F.count_distinct(key).alias("arquivos"),
-            F.count_distinct(record).alias("versoes"),
-        )
-        .where(F.col("copias") >= 2)
+        df.join(copies, "id_transacao")
+        .groupBy("id_transacao", "copias")
+        .agg(F.count_distinct(key).alias("arquivos"), F.count_distinct(record).alias("versoes"))
     )
 
 
