@@ -9,17 +9,19 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txn_refinery.functions.text import normalize_state
 from txn_refinery.functions.times import epoch_micros, parse_event_time
+from txn_refinery.operators.arrivals import alerts_on_arrival, timely_purchases
+from txn_refinery.operators.cards import HOUR
 from txn_refinery.operators.common import finite_non_negative
 from txn_refinery.operators.summary import money_parts, whole_money
 from txn_refinery.plans.lake import refine
 from txn_refinery.schema import RECORD_FIELDS
-from txn_refinery.sources import landing
+from txn_refinery.sources import landing, storage
 
 #: Column holding the micro-batch id in tables written one partition per batch.
 BATCH_COLUMN = "lote_stream"
@@ -122,18 +124,12 @@ def state_sales(
     return _run(writer, available_now)
 
 
-def dedup_by_id(
-    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-) -> StreamingQuery:
-    """Pass each transaction id once: the first-arriving record (file time, key, offset) wins,
-    later re-sends are dropped.
-
-    Passed ids are kept in the stream's state store, so a micro-batch touches only its own ids and never
-    reads the history. For a long history, choose Spark's RocksDB state store, which keeps them on disk.
-    """
+def _first_of_each_id(files: DataFrame, *also: str) -> DataFrame:
+    """The first-arriving record of each transaction id, in the micro-batch in which it arrives, with ``arquivo``
+    and the item columns ``also``. Arrival goes by file time, key and offset."""
     items = landing.parse_files(files).where("valido AND id_transacao IS NOT NULL")
-    record = F.struct(*[c for c in RECORD_FIELDS if c != "id_transacao"], F.col("caminho").alias("arquivo"))
-    first = (
+    record = F.struct(*[c for c in RECORD_FIELDS if c != "id_transacao"], F.col("caminho").alias("arquivo"), *also)
+    return (
         items.withColumn("_lote", F.current_timestamp())  # one value a micro-batch, the same when it is repeated
         .groupBy("id_transacao")
         .agg(
@@ -143,12 +139,58 @@ def dedup_by_id(
         )
         .where("_de = _ate")  # ids that an earlier micro-batch has passed span two of them
         .select("id_transacao", "_r.*")
-        .select(*RECORD_FIELDS, "arquivo")
+        .select(*RECORD_FIELDS, "arquivo", *also)
     )
+
+
+def dedup_by_id(
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Pass each transaction id once: the first-arriving record (file time, key, offset) wins,
+    later re-sends are dropped.
+
+    Passed ids are kept in the stream's state store, so a micro-batch touches only its own ids and never
+    reads the history. For a long history, choose Spark's RocksDB state store, which keeps them on disk.
+    """
+    first = _first_of_each_id(files)
     writer = first.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _write_batch(batch, table, batch_id))
     return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
+def card_alerts(
+    files: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Alert on each purchase that arrives as the third or later one on its card within ten minutes.
+
+    Re-sent ids are passed once, as in ``dedup_by_id``. Every purchase is judged on arrival against those that
+    arrived before it. For that, purchases are kept in ``<table>-compras``, in a folder for each hour of event
+    time, and a micro-batch reads only the hours that it touches. Folders of hours for which no more files can
+    come may be deleted. Both tables have a partition for each micro-batch, which a repeated one replaces, so
+    a restart neither repeats nor loses an alert.
+    """
+    history = f"{table.rstrip('/')}-compras"
+    storage.make_dirs(files.sparkSession, table)  # readers find an empty table before the first alert
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hour = F.floor(F.col("evento_us") / HOUR)
+        touched = Observation()
+        new = timely_purchases(batch).withColumns({"hora": hour, BATCH_COLUMN: F.lit(batch_id)})
+        new = new.observe(touched, F.min("hora").alias("de"), F.max("hora").alias("ate"))
+        storage.replace_partitions(new.hint("rebalance", "hora"), history, ["hora", BATCH_COLUMN])
+        first, last = touched.get["de"], touched.get["ate"]
+        if first is None:
+            return
+        folders = [p for p in storage.child_paths(spark, history) if "/hora=" in p and first - 1 <= int(p.rsplit("=", 1)[1]) <= last + 1]
+        kept = spark.read.schema(new.schema).option("basePath", history).parquet(*folders)
+        alerts = alerts_on_arrival(kept.where(F.col(BATCH_COLUMN) <= batch_id), f"{BATCH_COLUMN} = {batch_id}")
+        _write_batch(alerts, table, batch_id)
+
+    first = _first_of_each_id(files, "modificado_em", "posicao")
+    writer = first.writeStream.outputMode("update").foreachBatch(process)
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
 def late_arrivals(
     files: DataFrame, table: str, checkpoint: str, available_now: bool = True, min_lag_seconds: int = 86_400,
 ) -> StreamingQuery:
