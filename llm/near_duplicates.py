@@ -71,15 +71,25 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _chain([np.arange(BANDS, dtype=np.uint64), *values.T])
 
 
+#: Columns that name a shingle set: its size and two independent sums over its shingles.
+_SET = ["n_shingles", "set_id", "set_id_2"]
+
+
+def _set_sum(shingles: np.ndarray) -> int:
+    return int(mix(shingles).sum(dtype=np.uint64).view(np.int64))
+
+
 def _signatures(batches):
     for batch in batches:
-        sizes, sets, bands = [], [], []
+        sizes, sets, seconds, bands = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
-            sets.append(int((mix(shingles) * _STEP).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None)
+            sets.append(_set_sum(shingles * _STEP) if len(shingles) else None)
+            seconds.append(_set_sum(shingles ^ _STEP) if len(shingles) else None)
             bands.append(band_keys(shingles).view(np.int64) if len(shingles) else None)
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands"])
+        numbers = [pa.array(c, pa.int64()) for c in (sizes, sets, seconds)]
+        columns = [batch.column(0), *numbers, pa.array(bands, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", *_SET, "bands"])
 
 
 def _sets(batches):
@@ -174,13 +184,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = saved(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"),
+        .mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, set_id_2 long, bands array<long>"),
         "signatures",
     )
-    classes = signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first"))
+    classes = signed.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy(*_SET).agg(F.min("doc_id").alias("first"))
     classes = saved(classes, "classes")  # so that the join below can split a class of very many copies
     members = saved(
-        signed.select("doc_id", "set_id", "n_shingles").join(classes, ["set_id", "n_shingles"], "left")
+        signed.select("doc_id", *_SET).join(classes, _SET, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("first")),
         "members",
     )

@@ -21,6 +21,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that are packed together. A larger group wastes less: at most about one sequence a group.
 GROUP_PIECES = 20_000
+#: The local search ends after so many bins in a row that it can't empty. Later ones hardly ever give way.
+PATIENCE = 16
 
 # How byte_bpe_50k splits a text before merging bytes, and its one special token.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -144,32 +146,40 @@ class Bins:
             self._exchange(item, [swap], self.place[swap])
             return True
         order = np.argsort(self.place, kind="stable")
-        one, two = order[:-1], order[1:]
-        both = self.length[one] + self.length[two]
-        fits = np.flatnonzero(
-            (self.place[one] == self.place[two]) & (around[one] >= 0) & (both < size) & (both + around[one] >= size)
-        )
-        if len(fits):
-            pair = fits[np.argmin(both[fits] + around[one[fits]])]
-            self._exchange(item, [one[pair], two[pair]], self.place[one[pair]])
-            return True
+        for apart in range(1, len(order)):  # all pairs of a bin, by how far apart they stand in it
+            one, two = order[:-apart], order[apart:]
+            same = self.place[one] == self.place[two]
+            if not same.any():
+                break
+            one, two = one[same], two[same]
+            both = self.length[one] + self.length[two]
+            fits = np.flatnonzero((around[one] >= 0) & (both < size) & (both + around[one] >= size))
+            if len(fits):
+                pair = fits[np.argmin(both[fits] + around[one[fits]])]
+                self._exchange(item, [one[pair], two[pair]], self.place[one[pair]])
+                return True
         return False
 
     def empty_bins(self) -> None:
-        """Drain the emptiest bin by exchanges until it is empty, then the next, until one resists.
+        """Drain the emptiest bin by exchanges until it is empty or resists, then the next.
 
-        Each exchange leaves the other bin fuller and so raises the sum of squared fills. Stops
-        early once the free room of all bins together is less than one bin.
+        Each exchange leaves the other bin fuller and so raises the sum of squared fills. Stops once
+        ``PATIENCE`` bins in a row resist, or the free room of all bins together is less than one bin.
         """
-        while True:
+        waiting, resisted = np.ones(len(self.free), bool), 0
+        while resisted < PATIENCE:
             used = self.free < self.capacity
-            if self.free[used].sum() < self.capacity:
+            if self.free[used].sum() < self.capacity or not (used & waiting).any():
                 return
-            emptiest = np.flatnonzero(used)[np.argmax(self.free[used])]
+            emptiest = np.argmax(np.where(used & waiting, self.free, -1))
+            waiting[emptiest] = False
+            resisted += 1
             while self.free[emptiest] < self.capacity:
                 items = np.flatnonzero(self.place == emptiest)
                 if not any(self._relocate(i) for i in items[np.argsort(-self.length[items])]):
-                    return
+                    break
+            else:
+                resisted = 0
 
 
 def _pack_group(rows: pd.DataFrame) -> pd.DataFrame:

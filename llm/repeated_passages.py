@@ -1,14 +1,14 @@
-"""Remove passages that repeat earlier text, by a depth-limited radix sort of all suffixes.
+"""Remove passages that repeat earlier text, by grouping all suffixes on their first bytes.
 
-Suffixes are ordered by their first ``WINDOW_BYTES`` bytes only, most significant digit first;
-suffixes that are still equal then are exactly the repeated passages. Three passes do it:
+Only the first ``WINDOW_BYTES`` bytes of a suffix count; suffixes that agree on them are exactly the
+repeated passages. Hashes stand for the bytes. Three passes do it:
 
 1. The first digit of a suffix is the ``DIGIT_BYTES``-byte string with the smallest hash among its
    first ``WINDOW_BYTES`` bytes. Equal suffixes share it, and so do runs of neighbouring suffixes,
    which travel as one record. A digit that occurs once ends here.
 2. Runs with the same digit are ordered by all the text they cover. Equal runs repeat as a whole.
 3. Where different runs share a digit they may still overlap. Only their suffixes are sorted one
-   by one, by a hash of the whole window.
+   by one, by two independent hashes of the whole window, 96 bits together.
 """
 
 from __future__ import annotations
@@ -28,17 +28,17 @@ DIGIT_BYTES = 32
 #: Longest stretch of one text that is sorted at a time; positions within it take 24 bits.
 _STRETCH = 1 << 23
 
-_VALUES = np.random.default_rng(5).integers(1, 2**64, 256, np.uint64)
+_VALUES, _SECOND_VALUES = np.random.default_rng(5).integers(1, 2**64, (2, 256), np.uint64)
 _POSITION = np.uint64((1 << 24) - 1)
 
 
 class _Hashes:
-    """Hashes of arbitrary substrings of a block of bytes."""
+    """Hashes of arbitrary substrings of a block of bytes; other random ``values`` give independent ones."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = _VALUES):
         up, self._down = power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * up[: len(data)], out=self._sums[1:])
+        np.cumsum(values[data] * up[: len(data)], out=self._sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
@@ -126,7 +126,8 @@ def _last_pass(batches):
             start, count = (runs.values.field(k).to_numpy() for k in (0, 1))
             each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
             hashed = _Hashes(data).of(each, each + WINDOW_BYTES)
-            found.append((np.full(len(each), doc_id), each, np.ones_like(each), hashed, hashed))
+            second = _Hashes(data, _SECOND_VALUES).of(each, each + WINDOW_BYTES) >> np.uint64(32)
+            found.append((np.full(len(each), doc_id), each, np.ones_like(each), hashed, second))
         if found:
             yield _rows(*(np.concatenate(c) for c in zip(*found)))
 

@@ -266,3 +266,12 @@ modification, are permitted provided that the following conditions are met:
     ]
     rows = {r.doc_id: r.licences for r in licences.licence_notices(documents(spark, [text for _, text in cases])).collect()}
     assert [rows[10 * (i + 1)] for i in range(len(cases))] == [[name] for name, _ in cases]
+
+
+def test_search_goes_on_after_a_bin_that_resists():
+    lengths = np.random.default_rng(1).integers(400, 1100, 2000)
+    bins = packing.Bins(lengths, packing.SEQUENCE_TOKENS)
+    before = int((bins.free < bins.capacity).sum())
+    bins.empty_bins()
+    assert np.bincount(bins.place, lengths).max() <= bins.capacity
+    assert int((bins.free < bins.capacity).sum()) < before
