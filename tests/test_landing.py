@@ -173,3 +173,13 @@ def test_event_windows_hold_every_record_in_time(spark, scratch):
     jobs.event_window_sales(stream, f"{scratch}/out", f"{scratch}/check").awaitTermination()
     windows = jobs.latest_windows(spark, f"{scratch}/out").orderBy("inicio").collect()
     assert [(r.inicio.minute, r.total_vendas, r.linhas) for r in windows] == [(0, 15.0, 10), (10, 15.0, 10), (20, 7.5, 5)]
+
+
+def test_only_files_listed_twice_are_shuffled(spark, scratch):
+    stamp = dt.datetime(2025, 1, 1)
+    listing = spark.createDataFrame([(f"raw/lote_{i}.json", stamp, f"[{i}]") for i in (1, 2, 2, 2, 3)], "caminho string, modificado_em timestamp, conteudo string")
+    listing.write.parquet(f"{scratch}/listing")
+    files = spark.read.parquet(f"{scratch}/listing")
+    assert sorted(r.conteudo for r in landing.distinct_files(files).collect()) == ["[1]", "[2]", "[3]"]
+    once = landing.distinct_files(files.where("conteudo <> '[2]'"))
+    assert once.count() == 2 and "Exchange" not in once._jdf.queryExecution().executedPlan().toString()

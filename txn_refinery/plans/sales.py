@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_refinery.functions.keys import ingestion_date
-from txn_refinery.functions.text import card_digits, cpf_digits, with_normalized_city
+from txn_refinery.functions.text import card_digits, card_key, cpf_digits, with_normalized_city
 from txn_refinery.operators import cards, customers, dedup, graph, sampling, sketches, summary, trends
 from txn_refinery.operators.common import valid_sales, with_known_state
 from txn_refinery.operators.quality import keep_non_negative
@@ -80,13 +80,20 @@ def installment_mix_by_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_by_city(spark: SparkSession, tables: str) -> DataFrame:
-    """Rounded sales, rows and distinct cards per city, case, padding and accent form ignored."""
-    df = with_normalized_city(valid_sales(bronze_records(spark, tables)))
-    card = F.regexp_replace(F.col("cartao"), r"[ \-]", "")
-    return df.groupBy("cidade_normalizada").agg(
-        summary.exact_sum(F.col("valor"), 2).alias("total_vendas"),
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_distinct(F.when(F.length(card) > 0, card)).alias("cartoes_distintos"),
+    """Rounded sales, rows and distinct cards per city, case, padding and accent form ignored.
+
+    Purchases are added up per spelling and card first, so that few rows look up their city's name.
+    """
+    exact, large = summary.money_parts(F.col("valor"))
+    spelled = (
+        valid_sales(bronze_records(spark, tables))
+        .groupBy("cidade", card_key(F.col("cartao")).alias("_cartao"))
+        .agg(exact.alias("_exato"), large.alias("_grande"), F.count(F.lit(1)).alias("_linhas"))
+    )
+    return with_normalized_city(spelled).groupBy("cidade_normalizada").agg(
+        summary.whole_money(F.sum("_exato"), F.sum("_grande"), 2).alias("total_vendas"),
+        F.sum("_linhas").alias("linhas"),
+        F.count_distinct("_cartao").alias("cartoes_distintos"),
     )
 
 

@@ -215,9 +215,25 @@ def _split_batches(batches: Iterator[pd.DataFrame], own_files: bool = False) ->
         yield out
 
 
+#: Keys listed more than once that are sent to every task, at most: about 10 MB of text.
+BROADCAST_KEYS = 100_000
+
+
 def distinct_files(files: DataFrame) -> DataFrame:
-    """One row per key: a listing that names a key twice holds identical rows."""
-    return files.dropDuplicates(["caminho"])
+    """One row per key: a listing that names a key twice holds identical rows.
+
+    Repeated keys are looked up first, which reads no file bodies. Then only the bodies of those files are
+    shuffled, unless there are more than ``BROADCAST_KEYS`` of them.
+    """
+    repeated = files.groupBy("caminho").count().where("count > 1").select("caminho")
+    found = repeated.limit(BROADCAST_KEYS + 1).count()
+    if found == 0:
+        return files
+    if found > BROADCAST_KEYS:
+        return files.dropDuplicates(["caminho"])
+    keys = F.broadcast(repeated)
+    single = files.join(keys, "caminho", "left_anti")
+    return single.unionByName(files.join(keys, "caminho", "left_semi").dropDuplicates(["caminho"]))
 
 
 def parse_files(files: DataFrame, own_files: bool = False) -> DataFrame:
@@ -265,7 +281,7 @@ def body_shape(body) -> F.Column:
 
 def file_audit(files: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Per listed file: key, time, whether it holds data, its shape and good and rejected items."""
-    files = distinct_files(files)
+    files = files.dropDuplicates(["caminho"])
     if items is None:
         items = parse_files(files)
     counts = items.groupBy("caminho").agg(
