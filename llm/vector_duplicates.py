@@ -4,7 +4,8 @@ The two halves of the unit vectors have a codebook each, and the pairs of codewo
 of cells. Every vector lies in one cell and visits the cells nearest to it, in order of the sum of
 its distances to both codewords. How many cells it visits is measured on query vectors that are
 compared with all others: enough for each of them to reach the target share of its true neighbours.
-Copies count once, as they say nothing about the neighbours of other vectors.
+Of two cells that see each other, only one sends its vectors, so every pair meets once. Equal
+vectors are placed and compared as one, with their number.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import component_labels
@@ -28,8 +29,10 @@ CODEBOOK_ROWS, RECALL_QUERIES = 20_000, 1000
 MOST_DRAWN = 8 * RECALL_QUERIES
 #: Share of its true neighbours that the cells a vector visits must hold.
 TARGET_RECALL = 0.999
-#: Aim for a cell's vectors, and most vectors of each side that are compared in one group.
-CELL_ROWS, BLOCK = 64, 2000
+#: Aim for a cell's vectors. Comparing them is cheap next to sending a vector to one more cell.
+CELL_ROWS = 1024
+#: Most vectors that live in a cell, and most visitors, that are compared in one group.
+HOME_BLOCK, VISITOR_BLOCK = 2000, 8000
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -143,22 +146,29 @@ def cells_to_visit(vectors: DataFrame, index: MultiIndex) -> int:
     return max(min(len(index.first) * len(index.second), 8), needs.max(initial=0))
 
 
+def _linked(visitors: np.ndarray, home: np.ndarray) -> np.ndarray:
+    """Which visitors reach which vectors of the cell; the cosines themselves are held for a few rows at a time."""
+    return np.concatenate([visitors[lo : lo + 500] @ home.T >= COSINE for lo in range(0, len(visitors), 500)])
+
+
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Compare the visitors of a block with the vectors that live there.
 
-    Yields for each visitor its number of neighbours, and for every vector with a neighbour the
-    smallest id that links inside the block connect it with.
+    Yields for every vector with a neighbour the number of vectors it links with (copies counted),
+    and the smallest id that links inside the block connect it with. Vectors also visit their own
+    cell; such pairs meet in both orders and count for the visitor alone.
     """
     home, visitors = rows[~rows["visits"]], rows[rows["visits"]]
     if home.empty or visitors.empty:
         return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
     h, v = home["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
-    linked = (_units(visitors["embedding"]) @ _units(home["embedding"]).T >= COSINE) & (v[:, None] != h)
-    counts = linked.sum(1)
-    keep_v, keep_h = counts > 0, linked.any(0)
-    linked, v, h, counts = linked[keep_v][:, keep_h], v[keep_v], h[keep_h], counts[keep_v]
+    linked = _linked(_units(visitors["embedding"]), _units(home["embedding"])) & (v[:, None] != h)
+    keep_v, keep_h = linked.any(1), linked.any(0)
+    linked, v, h, home, visitors = linked[keep_v][:, keep_h], v[keep_v], h[keep_h], home[keep_h], visitors[keep_v]
     if not len(v):
         return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
+    of_visitors = linked @ home["copies"].to_numpy(float)
+    of_home = np.where(visitors["at_home"], 0, visitors["copies"]).astype(float) @ linked
     of_v, of_h = v.copy(), h.copy()
     while True:
         new_v = np.minimum(of_v, np.where(linked, of_h, np.iinfo(np.int64).max).min(1))
@@ -166,13 +176,18 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
         if (new_v == of_v).all() and (new_h == of_h).all():
             break
         of_v, of_h = new_v, new_h
-    return pd.DataFrame({"a": np.r_[v, h], "b": np.r_[of_v, of_h], "links": np.r_[counts, np.zeros(len(h), np.int64)]})
+    return pd.DataFrame({"a": np.r_[v, h], "b": np.r_[of_v, of_h], "links": np.r_[of_visitors, of_home].astype(np.int64)})
+
+
+def _sends(home: Column, other: Column) -> Column:
+    """Whether vectors of cell ``home`` visit ``other``: for any two cells true in one direction, and for
+    every cell true with about half of the others."""
+    return (other > home) != ((home + other) % 2 == 1)
 
 
-def _links(usable: DataFrame, rows: int) -> DataFrame:
-    """Compare ``rows`` sound vectors of one length; see ``_compare`` for the result. A crowded cell is cut
+def _links(distinct: DataFrame, rows: int) -> DataFrame:
+    """Compare ``rows`` distinct vectors of one length; see ``_compare`` for the result. A crowded cell is cut
     into blocks on both sides."""
-    distinct = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "distinct_vectors")
     index = fit_index(distinct, rows)
     visits = int(cells_to_visit(distinct, index))
 
@@ -180,28 +195,32 @@ def _links(usable: DataFrame, rows: int) -> DataFrame:
     def nearest(embedding: pd.Series) -> pd.Series:
         return pd.Series(list(index.nearest_cells(_units(embedding), visits)))
 
-    placed = saved(usable.withColumn("cells", nearest("embedding")), "cells")
-    visitors = placed.select("vec_id", "embedding", F.lit(True).alias("visits"), F.explode("cells").alias("cell"))
-    home = placed.select("vec_id", "embedding", F.lit(False).alias("visits"), F.col("cells")[0].alias("cell"))
+    placed = saved(distinct.withColumn("cells", nearest("embedding")), "cells")
+    own_cell = F.col("cells")[0]
+    visited = F.filter("cells", lambda cell: (cell == own_cell) | _sends(own_cell, cell))
+    columns = ["vec_id", "embedding", "copies"]
+    visitors = placed.select(*columns, F.lit(True).alias("visits"), own_cell.alias("own_cell"), F.explode(visited).alias("cell"))
+    home = placed.select(*columns, F.lit(False).alias("visits"), own_cell.alias("own_cell"), own_cell.alias("cell"))
+    visitor, resident = F.col("visits").cast("int"), (~F.col("visits")).cast("int")
     sizes = (
-        placed.select(F.explode("cells").alias("cell"), F.lit(1).alias("v"), F.lit(0).alias("h"))
-        .union(placed.select(F.col("cells")[0], F.lit(0), F.lit(1)))
+        visitors.select("cell", "visits")
+        .union(home.select("cell", "visits"))
         .groupBy("cell")
-        .agg(F.ceil(F.sum("v") / BLOCK).alias("v_blocks"), F.ceil(F.sum("h") / BLOCK).alias("h_blocks"))
+        .agg(F.ceil(F.sum(visitor) / VISITOR_BLOCK).alias("v_blocks"), F.ceil(F.sum(resident) / HOME_BLOCK).alias("h_blocks"))
         .where("h_blocks > 0")
     )
     own = F.xxhash64("vec_id")
     other_side = F.when(F.col("visits"), F.col("h_blocks")).otherwise(F.col("v_blocks"))
     blocks = visitors.union(home).join(sizes, "cell").select(
-        "vec_id", "embedding", "visits", "cell",
+        *columns, "visits", "cell", (F.col("own_cell") == F.col("cell")).alias("at_home"),
         F.when(F.col("visits"), F.pmod(own, "v_blocks")).otherwise(F.pmod(own, "h_blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0).cast("long"), other_side - 1)).alias("other"),
     )
     v_block = F.when(F.col("visits"), F.col("own")).otherwise(F.col("other"))
     h_block = F.when(F.col("visits"), F.col("other")).otherwise(F.col("own"))
-    tasks = int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (
-        blocks.select("vec_id", "embedding", "visits", "cell", v_block.alias("v_block"), h_block.alias("h_block"))
+        blocks.select(*columns, "visits", "at_home", "cell", v_block.alias("v_block"), h_block.alias("h_block"))
         .repartition(tasks, "cell", "v_block", "h_block")
         .groupBy("cell", "v_block", "h_block")
         .applyInPandas(_compare, "a long, b long, links long")
@@ -221,17 +240,27 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.where(sound & F.col("vec_id").isNotNull())
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    # Two hashes, 128 bits together, stand for a vector wherever only equality matters.
+    keys = ["hash", "second_hash"]
+    usable = sound & F.col("vec_id").isNotNull()
+    hashes = F.xxhash64("embedding"), F.xxhash64(F.lit("second"), "embedding")
+    hashed = vectors.select("*", *[F.when(usable, value).alias(name) for name, value in zip(keys, hashes)])
+    alike = hashed.where("hash IS NOT NULL").select("vec_id", *keys).distinct().groupBy(keys)
+    groups = saved(alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1"), "equal_vectors")
+    with_group = hashed.join(groups, keys, "left").withColumn("first_id", F.coalesce("first_id", "vec_id"))
+    firsts = with_group.where("hash IS NOT NULL AND vec_id = first_id").dropDuplicates(["vec_id", *keys])
+    copies = F.coalesce("copies", F.lit(1).cast("long")).alias("copies")
+    distinct = saved(firsts.select("vec_id", "embedding", copies), "distinct_vectors")
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
     if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    compared = reduce(DataFrame.union, [_links(usable.where(F.size("embedding") == n["length"]), n["count"]) for n in lengths])
-    links = compared.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
-    labels = component_labels(compared).withColumnRenamed("node", "vec_id")
-    component = F.coalesce("component", "vec_id")
-    return vectors.select("vec_id").join(links, "vec_id", "left").join(labels, "vec_id", "left").select(
+    compared = reduce(DataFrame.union, [_links(distinct.where(F.size("embedding") == n["length"]), n["count"]) for n in lengths])
+    links = compared.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
+    labels = component_labels(compared).withColumnRenamed("node", "first_id")
+    component = F.coalesce("component", "first_id")
+    return with_group.join(links, "first_id", "left").join(labels, "first_id", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
