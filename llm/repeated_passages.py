@@ -1,14 +1,17 @@
 """Remove passages that repeat earlier text, by grouping all suffixes on their first bytes.
 
 Only the first ``WINDOW_BYTES`` bytes of a suffix count; suffixes that agree on them are exactly the
-repeated passages. Hashes stand for the bytes. Three passes do it:
+repeated passages. Hashes stand for the bytes. Each pass compares longer strings than the last, and
+only suffixes that others still equal go on:
 
 1. The first digit of a suffix is the ``DIGIT_BYTES``-byte string with the smallest hash among its
    first ``WINDOW_BYTES`` bytes. Equal suffixes share it, and so do runs of neighbouring suffixes,
    which travel as one record. A digit that occurs once ends here.
-2. Runs with the same digit are ordered by all the text they cover. Equal runs repeat as a whole.
-3. Where different runs share a digit they may still overlap. Only their suffixes are sorted one
-   by one, by two independent hashes of the whole window, 96 bits together.
+   Runs with the same digit are ordered by all the text they cover, and equal runs repeat as a whole.
+2. Where different runs share a digit they may still overlap. Their suffixes are dealt anew in the
+   same way, by a digit of ``LONG_DIGIT_BYTES`` bytes. So a line that very many documents hold, each
+   between other lines, ends here unless it is nearly as long as a window.
+3. What is left is sorted suffix by suffix, by two independent hashes of the whole window, 96 bits together.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from llm.words import mix, power_tables, text_blocks
 
 #: Length from which a repeated byte string is removed.
 WINDOW_BYTES = 100
-DIGIT_BYTES = 32
+DIGIT_BYTES, LONG_DIGIT_BYTES = 32, 64
 #: Longest stretch of one text that is sorted at a time; positions within it take 24 bits.
 _STRETCH = 1 << 23
 
@@ -60,15 +63,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def _runs(data: np.ndarray, bounds: np.ndarray):
-    """Runs of neighbouring suffixes with the same first digit: text number, start, number of
+def _runs(data: np.ndarray, bounds: np.ndarray, digit_bytes: int, wanted: np.ndarray | None = None):
+    """Runs of neighbouring ``wanted`` suffixes with the same digit: text number, start, number of
     suffixes, hash of the digit and hash of all text covered. No run crosses the end of a text."""
     hashes = _Hashes(data)
-    digits = hashes.of_length(DIGIT_BYTES)
+    digits = hashes.of_length(digit_bytes)
     keys = (digits & ~_POSITION) | np.arange(len(digits), dtype=np.uint64)
-    at = (_sliding_minimum(keys, WINDOW_BYTES - DIGIT_BYTES + 1) & _POSITION).astype(np.int64)
+    at = (_sliding_minimum(keys, WINDOW_BYTES - digit_bytes + 1) & _POSITION).astype(np.int64)
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     whole = owner[: len(at)] == owner[WINDOW_BYTES - 1 :]
+    if wanted is not None:
+        whole &= wanted[: len(at)]
     change = at[1:] != at[:-1]
     first, last = whole.copy(), whole.copy()
     first[1:] &= change | ~whole[:-1]
@@ -111,23 +116,54 @@ def _first_pass(batches):
         ids = batch.column(0).to_numpy()
         found = []
         for row, begin, data, bounds in _stretches(batch.column(1)):
-            text, start, *rest = _runs(data, bounds)
+            text, start, *rest = _runs(data, bounds, DIGIT_BYTES)
             found.append((ids[row + text], start + begin, *rest))
         if found:
             yield _rows(*(np.concatenate(c) for c in zip(*found)))
 
 
+def _inside(runs: pa.Array, offsets: np.ndarray, size: int) -> np.ndarray:
+    """Marks the suffixes of ``runs``, one list a text, in a block where the texts begin at ``offsets``."""
+    start, count = (runs.flatten().field(k).to_numpy() for k in (0, 1))
+    start = start + np.repeat(offsets, runs.value_lengths().to_numpy())
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, np.clip(start, 0, size), 1)
+    np.add.at(edges, np.clip(start + count, 0, size), -1)
+    return np.cumsum(edges)[:-1] > 0
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``start``, ``start + 1`` and so on of every range, one range after the other."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _second_pass(batches):
+    """Runs by the longer digit, of the suffixes in ``runs`` only; each brings the text it covers."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for row, begin, data, bounds in _stretches(batch.column(1)):
+            wanted = _inside(batch.column(2).slice(row, len(bounds) - 1), bounds[:-1] - begin, len(data))
+            text, start, count, digit, covered = _runs(data, bounds, LONG_DIGIT_BYTES, wanted)
+            rows = _rows(ids[row + text], start + begin, count, digit, covered)
+            size = np.where(rows.column("again"), 0, count + WINDOW_BYTES - 1)
+            ends = np.r_[0, np.cumsum(size)].astype(np.int32)
+            cover = data[_ranges(bounds[text] + start, size)]
+            cover = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(cover)])
+            yield pa.RecordBatch.from_arrays([*rows.columns, cover], [*_ROW_NAMES, "cover"])
+
+
 def _last_pass(batches):
-    """Single suffixes of the runs in ``runs`` (start, suffixes), each with the hash of its window."""
+    """Single suffixes of runs, each with two hashes of its window."""
     for batch in batches:
+        ids, first, suffixes = (batch.column(k).to_numpy() for k in range(3))
         found = []
-        for doc_id, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data = np.frombuffer(text.cast(pa.binary()).as_py() or b"", np.uint8)
-            start, count = (runs.values.field(k).to_numpy() for k in (0, 1))
-            each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hashed = _Hashes(data).of(each, each + WINDOW_BYTES)
-            second = _Hashes(data, _SECOND_VALUES).of(each, each + WINDOW_BYTES) >> np.uint64(32)
-            found.append((np.full(len(each), doc_id), each, np.ones_like(each), hashed, second))
+        for row, data, bounds in text_blocks(batch.column(3)):
+            count = suffixes[row : row + len(bounds) - 1].astype(np.int64)
+            at = _ranges(bounds[:-1], count)
+            hashed = _Hashes(data).of(at, at + WINDOW_BYTES)
+            second = _Hashes(data, _SECOND_VALUES).of(at, at + WINDOW_BYTES) >> np.uint64(32)
+            own = ids[row : row + len(count)], first[row : row + len(count)].astype(np.int64)
+            found.append((np.repeat(own[0], count), _ranges(own[1], count), np.ones_like(at), hashed, second))
         if found:
             yield _rows(*(np.concatenate(c) for c in zip(*found)))
 
@@ -136,8 +172,10 @@ def _sort_groups(rows: DataFrame) -> DataFrame:
     """Order the rows of each digit by covered text, then position, and drop digits that occur once.
 
     ``repeats``: an equal run stands earlier. ``overlaps``: the first of its kind, but other runs
-    share its digit. Settled rows are dealt by their document, each as a group of its own.
+    share its digit; only these keep their ``cover``, if there is one. Settled rows are dealt by
+    their document, each as a group of its own.
     """
+    cover = [F.when(F.col("overlaps"), F.col("cover")).alias("cover")] if "cover" in rows.columns else []
     rows = rows.withColumn("group", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("digit")))
     group = Window.partitionBy("group", "again")
     order = group.orderBy("covered", "doc_id", "start")
@@ -149,7 +187,7 @@ def _sort_groups(rows: DataFrame) -> DataFrame:
         rows.withColumn("repeats", F.col("again") | F.coalesce(earlier, F.lit(False)))
         .withColumn("overlaps", several & ~F.col("repeats"))
         .where("repeats OR overlaps")
-        .select("doc_id", "start", "suffixes", "repeats")
+        .select("doc_id", "start", "suffixes", "repeats", *cover)
     )
 
 
@@ -166,8 +204,10 @@ def repeated_suffixes(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     runs = saved(_sort_groups(texts.mapInArrow(_first_pass, _ROWS)), "runs")
     partly = texts.join(_by_document(runs.where("NOT repeats")), "doc_id").select("doc_id", "text", "runs")
-    single = saved(_sort_groups(partly.mapInArrow(_last_pass, _ROWS)), "suffixes")
-    return _by_document(runs.union(single).where("repeats"))
+    fewer = saved(_sort_groups(partly.mapInArrow(_second_pass, f"{_ROWS}, cover binary")), "fewer_runs")
+    open_runs = fewer.where("NOT repeats").select("doc_id", "start", "suffixes", "cover")
+    single = saved(_sort_groups(open_runs.mapInArrow(_last_pass, _ROWS)), "suffixes")
+    return _by_document(runs.union(fewer.drop("cover")).union(single).where("repeats"))
 
 
 def _cut(batches):
