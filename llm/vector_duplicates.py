@@ -235,6 +235,7 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
     reachable over links, itself included) and ``kept`` (true for that one). Vectors that are NULL,
     zero, or hold NULL or non-finite numbers are linked with nothing, and neither are those without an
     id. Vectors link only with others of their length; each length is searched on its own.
+    Rows that repeat a vector under the same id count once and have the same result.
     """
     # Single-precision vectors travel as they are, in half the bytes.
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"

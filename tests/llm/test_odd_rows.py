@@ -50,3 +50,18 @@ def test_vector_without_id_is_linked_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (3, None)]
     found = vector_duplicates.vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found} == {(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (3, 0, 3, True)}
+
+
+def test_repeated_vector_rows_count_once(spark):
+    rows = [(4, [1.0, 0.0]), (4, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (9, [1.0, 0.1]), (5, None)]
+    found = vector_duplicates.vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    got = sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found)
+    assert got == [(2, 2, 2, True), (3, 0, 3, True), (4, 2, 2, False), (4, 2, 2, False), (5, 0, 5, True), (9, 2, 2, False)]
+
+
+def test_a_line_in_every_text_is_no_repeated_passage(spark):
+    line = "made up for this test: one line that stands in every text, "
+    texts = [f"{i:03}" * 20 + line + f"{i + 500:03}" * 20 for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[7][30:150])], "doc_id long, text string")
+    removed = {r.doc_id: [(s.start, s.end) for s in r.removed] for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert removed == {**{i: [] for i in range(60)}, 60: [(0, 120)]}
