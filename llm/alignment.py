@@ -133,7 +133,8 @@ def postings(pairs: np.ndarray, slots: np.ndarray, documents: int) -> Iterator[t
     """Bitmaps of a block of documents, numbered ``slots``: for each plane its pairs, their sizes and bitmaps.
 
     Plane 0 holds all documents with the pair, plane ``p`` those whose further links have the binary
-    digit ``p - 1``. A bitmap is stored as two-byte document numbers where that is shorter.
+    digit ``p - 1``. A bitmap is stored as two-byte document numbers where they take no more bytes, so that
+    its length tells the two forms apart.
     """
     both, times = np.unique(pairs << 16 | slots, return_counts=True)
     pair, slot, further = both >> 16, (both & 0xFFFF).astype("<u2"), times - 1
@@ -147,7 +148,7 @@ def postings(pairs: np.ndarray, slots: np.ndarray, documents: int) -> Iterator[t
         bitmaps = np.array([b""] * len(starts), object)
         data = numbers.tobytes()
         for i, (lo, n) in enumerate(zip(starts.tolist(), sizes.tolist())):
-            if 16 * n <= documents:
+            if 2 * n <= -(-documents // 8):
                 bitmaps[i] = data[2 * lo : 2 * (lo + n)]
             else:
                 bits = np.zeros(documents, bool)

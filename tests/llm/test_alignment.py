@@ -88,6 +88,14 @@ def test_bitmaps_round_trip():
     assert times == Counter(zip(pairs, slots))
 
 
+def test_bitmaps_of_blocks_of_every_size_round_trip():
+    for documents in range(1, 70):
+        for n in range(1, documents + 1):
+            slots = np.arange(documents - n, documents)
+            [(_, _, sizes, bitmaps)] = alignment.postings(np.zeros(n, np.int64), slots, documents)
+            assert alignment.read_bitmaps(list(bitmaps), sizes)[0].tolist() == slots.tolist(), (documents, n)
+
+
 @pytest.mark.parametrize("special", [True, False])
 def test_tokenizer_takes_a_million_spaces(special):
     text = " " * 1_000_000 + "a <|endoftext|>"
