@@ -39,3 +39,10 @@ def test_names_are_compared_in_one_form(spark):
     rows = [("  JOÃO  da Silva", "111.222.333-96"), ("João da\tsilva", "11122233396"), ("João da Silva", "1"), (" ", "11122233396"), (None, None)]
     got = customer_names(spark.createDataFrame(rows, "cliente_nome string, cliente_cpf string")).collect()
     assert {(r.nome, r.cpf_digitos, r.linhas) for r in got} == {("joão da silva", "11122233396", 2), ("joão da silva", None, 1)}
+
+
+def test_shortened_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("ana", "11122233396", 1)], "nome string, cpf_digitos string, linhas long")
+    found = name_candidates(names, names)
+    assert found.count() == 1
+    assert "SortMergeJoin [_traco" in found._jdf.queryExecution().executedPlan().toString()

@@ -49,11 +49,12 @@ def name_candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
     once, with the smallest ``distancia`` to any name of the customer. Two names that close become equal
     when some of their characters are deleted, so an equi-join on what is left finds every
     pair; the edit distance then decides. Names are compared once, however many rows or customers have them.
+    What is left of a name takes hundreds of times its own size, so that join is a merge, never a broadcast.
     """
     left = _traces(unknown.select("nome").distinct())
     right = _traces(known.select("nome").distinct()).withColumnRenamed("nome", "_outro")
     distance = F.levenshtein("nome", "_outro", MOST_EDITS)
-    close = left.join(right, "_traco").withColumn("distancia", distance).where(F.col("distancia") >= 0)
+    close = left.join(right.hint("merge"), "_traco").withColumn("distancia", distance).where(F.col("distancia") >= 0)
     pairs = close.select("nome", "_outro", "distancia").distinct()
     customers = known.select(F.col("nome").alias("_outro"), "cpf_digitos").distinct()
     found = pairs.join(customers, "_outro").groupBy("nome", "cpf_digitos").agg(F.min("distancia").alias("distancia"))
