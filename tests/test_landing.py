@@ -4,6 +4,8 @@ import os
 import datetime as dt
 import math
 
+import pyarrow as pa
+
 from txn_refinery.sources import landing, storage
 from txn_refinery.streaming import jobs
 
@@ -34,6 +36,12 @@ def test_split_body_keeps_exact_text():
     assert all(i[3] in body for i in items)
 
 
+def test_items_are_passed_on_a_few_at_a_time():
+    files = pa.RecordBatch.from_arrays([pa.array(["a.json", "b.json"]), pa.array([1, None], pa.int64()), pa.array(["\n".join([REC] * 2500)] * 2)], ["c", "m", "t"])
+    sizes = [batch.num_rows for batch in landing._split_batches(iter([files]))]
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
+
+
 def test_good_and_rejected_items(spark):
     items = landing.parse_files(files_df(spark)).cache()
     good = {r.id_transacao: r for r in landing.good_records(items).collect()}
