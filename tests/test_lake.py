@@ -148,3 +148,25 @@ def test_stages_can_be_switched_off(spark, data_dir):
         (2, "bronze"): (True, second.count()), (2, "silver"): (True, kept.count()),
         (2, "gold"): (True, kept.select("estado").distinct().count()), (2, "auditoria"): (False, None),
     }
+
+
+def test_capped_files_hold_what_spark_would_write_without_its_costly_local_files(spark, scratch):
+    rows = [(f"é\n{i}", float("nan") if i % 3 else None, [None, "", "a/b=c%", "ção d", "2024"][i % 5], i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "nome string, valor double, lugar string, parte int").repartition(3)
+    df.write.partitionBy("lugar", "parte").json(f"{scratch}/spark")
+    for _ in range(2):
+        storage.append_json(df, f"{scratch}/own", ["lugar", "parte"], 4)
+    want, got = (sorted(map(str, spark.read.json(f"{scratch}/{name}").collect())) for name in ("spark", "own"))
+    assert got == sorted(want * 2)
+    files = glob.glob(f"{scratch}/own/*/*/*.json")
+    assert len(files) == len(glob.glob(f"{scratch}/own/**/*", recursive=True, include_hidden=True)) - 4 - 8
+    for name in files:
+        with open(name, encoding="utf-8") as file:
+            assert 1 <= len(file.readlines()) <= 4
+
+
+def test_a_failed_landing_changes_nothing(spark, scratch):
+    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("made up for the test")).cast("long")).alias("n"))
+    with pytest.raises(Exception, match="made up for the test"):
+        storage.append_json(failing, f"{scratch}/own", max_records_per_file=5)
+    assert not os.listdir(f"{scratch}/own")

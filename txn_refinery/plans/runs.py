@@ -48,7 +48,7 @@ def sink_json_batched(spark: SparkSession, tables: str, max_rows: int = storage.
     """Write the records as JSON files of at most ``max_rows`` records; report the records read
     back and whether every file kept the cap."""
     folder = storage.new_work_dir(spark, "batched")
-    bronze_records(spark, tables).write.option("maxRecordsPerFile", max_rows).json(folder)
+    storage.append_json(bronze_records(spark, tables), folder, max_records_per_file=max_rows)
     per_file = spark.read.schema(RECORD_SCHEMA).json(folder).groupBy(F.col("_metadata.file_path")).agg(
         F.count(F.lit(1)).alias("n")
     )
