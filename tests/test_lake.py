@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txn_refinery.operators import dedup, trends
+from txn_refinery.operators.quality import is_empty
 from txn_refinery.plans import lake, landing, runs
 from txn_refinery.schema import DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA
 from txn_refinery.sources import landing as batch_files
@@ -170,3 +171,10 @@ def test_a_failed_landing_changes_nothing(spark, scratch):
     with pytest.raises(Exception, match="made up for the test"):
         storage.append_json(failing, f"{scratch}/own", max_records_per_file=5)
     assert not os.listdir(f"{scratch}/own")
+
+
+def test_emptiness_is_told_from_the_first_part_with_a_row(spark):
+    part = F.spark_partition_id()
+    rows = spark.range(0, 100, 1, 10).where(F.when(part < 5, part == 0).otherwise(F.raise_error(F.lit("made up for the test")).cast("boolean")))
+    assert not is_empty(rows)
+    assert is_empty(spark.range(100).where("id < 0"))

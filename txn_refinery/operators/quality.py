@@ -109,4 +109,5 @@ def rejections_by_reason(df: DataFrame, amount: str = "valor", key: str = "arqui
 
 def is_empty(df: DataFrame) -> bool:
     """True when the table has no row; stops at the first row found."""
-    return df.isEmpty()
+    # isEmpty() would start every task to look for the first row
+    return not df.select(F.lit(1)).take(1)

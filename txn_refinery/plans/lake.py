@@ -13,7 +13,7 @@ from txn_refinery.functions.keys import folder_day, folder_month, folder_year, i
 from txn_refinery.functions.masks import DEFAULT_RULES
 from txn_refinery.functions.times import parse_event_time
 from txn_refinery.operators.masking import apply_masks
-from txn_refinery.operators.quality import keep_non_negative, missing_value
+from txn_refinery.operators.quality import is_empty, keep_non_negative, missing_value
 from txn_refinery.operators.summary import preview, sales_summary, show_preview, total_order
 from txn_refinery.schema import DATE_FOLDERS, RECORD_FIELDS, RECORD_SCHEMA
 from txn_refinery.sources import landing, storage
@@ -141,7 +141,7 @@ def build_silver_from_landing(files: DataFrame, silver_path: str, quarantine_pat
     landing.parse_files(landing.distinct_files(files)).write.parquet(parsed)
     items = spark.read.parquet(parsed)
     good = landing.good_records(items)
-    if good.isEmpty():
+    if is_empty(good):
         raise ValueError("the landing folder holds no good record")
     storage.replace_table(landing.rejected_items(items), quarantine_path)
     report = build_silver(good, silver_path, run_time=run_time, show=show)
