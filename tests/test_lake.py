@@ -178,3 +178,12 @@ def test_emptiness_is_told_from_the_first_part_with_a_row(spark):
     rows = spark.range(0, 100, 1, 10).where(F.when(part < 5, part == 0).otherwise(F.raise_error(F.lit("made up for the test")).cast("boolean")))
     assert not is_empty(rows)
     assert is_empty(spark.range(100).where("id < 0"))
+
+
+def test_capped_files_are_moved_into_place_by_tasks(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("files are moved one by one outside the tasks")
+
+    monkeypatch.setattr(os, "rename", refuse)
+    storage.append_json(spark.range(20).repartition(3), f"{scratch}/own", max_records_per_file=4)
+    assert spark.read.json(f"{scratch}/own").count() == 20
