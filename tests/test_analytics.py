@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from txn_refinery.operators import cards
 from txn_refinery.plans import runs, sales
 from txn_refinery.sources.tables import bronze_records
 
@@ -109,3 +110,14 @@ def test_synthetic_rows_are_valid_and_partition_free(spark, data_dir):
     assert all(cpf_ok(r.cliente_cpf) and luhn_ok(r.cartao) and len(r.cartao) == 16 for r in rows)
     assert all(1000 <= round(r.valor * 100) <= 500000 for r in rows)
     assert all(2 <= len(r.cliente_nome.split(" ")) <= 4 for r in rows)
+
+
+def test_travel_keeps_no_running_value_for_each_state(spark):
+    rows = [("a", "SP", 0), ("b", "SP", 10), ("c", "RJ", 10), ("d", "RJ", 20), ("e", "RJ", 30), ("f", "BA", 30)]
+    start = "timestamp_ntz'2024-01-01 00:55:00'"
+    purchases = spark.createDataFrame(rows, "id_transacao string, estado string, minuto int").selectExpr(
+        "id_transacao", "estado", "'123456789012' AS cartao_digitos", f"timestampadd(MINUTE, minuto, {start}) AS evento"
+    )
+    found = cards.impossible_travel(purchases, spark.createDataFrame([("SP",), ("RJ",), ("BA",)], "uf string"))
+    assert {r.id_transacao: r.id_anterior for r in found.collect()} == {"b": "c", "c": "b", "d": "b", "e": "f", "f": "e"}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition") == 2

@@ -71,28 +71,30 @@ def impossible_travel(purchases: DataFrame, states: DataFrame, limit: int = HOUR
 
     The predecessor is the card's latest purchase in any other state that is not later; of several at
     that time, the one with the smallest state, then the smallest id. Each stretch of ``limit`` is
-    searched apart and also sees the purchases of the one before. There the latest purchase of each
-    state is kept while time goes on: one running maximum for each code of the state table.
+    searched apart and also sees the purchases of the one before. There, while a card stays in one state,
+    all its purchases have the same predecessor: the last time before it came there.
     """
-    codes = sorted(row[0] for row in states.select("uf").distinct().collect())  # a fixed list of 27
     stretch = F.floor(epoch_micros(F.col("evento")) / limit)
     known = with_known_state(purchases, states).select("id_transacao", "cartao_digitos", "evento", "uf", stretch.alias("_trecho"))
     # purchases of a card at one time in one state have the same predecessor
     moments = known.groupBy("cartao_digitos", "_trecho", "evento", "uf").agg(F.min("id_transacao").alias("_id"))
-    seen = moments.union(moments.withColumn("_trecho", F.col("_trecho") + 1))
-    so_far = Window.partitionBy("cartao_digitos", "_trecho").orderBy("evento").rangeBetween(Window.unboundedPreceding, 0)
-    last = F.array(*[F.max(F.when(F.col("uf") == c, F.struct("evento", "uf", "_id"))).over(so_far) for c in codes])
-    others = F.filter("_ultimas", lambda p: p["uf"] != F.col("uf"))
-    latest = F.array_max(F.transform(others, lambda p: p["evento"]))
-    before = F.get(F.filter(others, lambda p: p["evento"] == latest), F.lit(0))  # the codes are in order
+    times = moments.groupBy("cartao_digitos", "_trecho", "evento").agg(F.array_sort(F.collect_list(F.struct("uf", "_id"))).alias("_locais"))
+    seen = times.withColumn("_trecho", F.explode(F.array(F.col("_trecho"), F.col("_trecho") + 1)))
+    by_time = Window.partitionBy("cartao_digitos", "_trecho").orderBy("evento")
+    here = F.struct("evento", "_locais")
+    several = F.size("_locais") > 1
+    came = several | (F.col("_anterior._locais.uf") != F.col("_locais.uf"))
+    left = F.last(F.when(came, F.col("_anterior")), ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     flagged = (
-        seen.withColumn("_ultimas", last)
+        seen.withColumn("_anterior", F.lag(here).over(by_time))
+        .withColumn("_antes", F.when(several, here).otherwise(left))
         .where(F.col("_trecho") == stretch)
-        .withColumn("_antes", before)
         .where(epoch_micros(F.col("evento")) - epoch_micros(F.col("_antes.evento")) <= limit)
+        .withColumn("uf", F.explode("_locais.uf"))
+        .withColumn("_local", F.get(F.filter("_antes._locais", lambda p: p["uf"] != F.col("uf")), F.lit(0)))
         .select(
             "cartao_digitos", "_trecho", "evento", "uf",
-            F.col("_antes._id").alias("id_anterior"), F.col("_antes.evento").alias("evento_anterior"), F.col("_antes.uf").alias("uf_anterior"),
+            F.col("_local._id").alias("id_anterior"), F.col("_antes.evento").alias("evento_anterior"), F.col("_local.uf").alias("uf_anterior"),
         )
     )
     return known.join(flagged, ["cartao_digitos", "_trecho", "evento", "uf"]).select(
