@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import gzip
 import os
 import re
 
@@ -187,3 +188,34 @@ def test_capped_files_are_moved_into_place_by_tasks(spark, scratch, monkeypatch)
     monkeypatch.setattr(os, "rename", refuse)
     storage.append_json(spark.range(20).repartition(3), f"{scratch}/own", max_records_per_file=4)
     assert spark.read.json(f"{scratch}/own").count() == 20
+
+
+def test_silver_has_few_files_however_many_were_landed(spark, scratch):
+    rows = bronze(spark, [(str(i), float(i), 5) for i in range(1600)])
+    lake.ingest(lake.with_ingestion_folders(rows), scratch, 1, show=False)
+    stages = lake.run_medallion(spark, bronze(spark, [("last", 1.0, 6)]), scratch)
+    assert {r.etapa: r.linhas for r in stages.collect()}["silver"] == 1601
+    assert len(glob.glob(f"{lake.lake_layers(scratch)[1][1]}/*.parquet")) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_small_files_give_the_rows_that_spark_reads(spark, scratch):
+    """The texts are made up; one line is damaged on purpose."""
+    folders = {
+        "ano=2024/mes=03/dia=05": '{"id_transacao":"a","valor":"NaN","parcelas":3}\n\n{"id_transacao":"b\\u2028é\\n","valor":1.5}\r\n',
+        "ano=2024/mes=a%2Fb+c/dia=__HIVE_DEFAULT_PARTITION__": '{"id_transacao":"c","valor":-0.0}\n{"id_transacao":\n',
+        "ano=2024/mes=03/dia=06": "",
+    }
+    for folder, text in folders.items():
+        os.makedirs(f"{scratch}/raw/{folder}")
+        with gzip.open(f"{scratch}/raw/{folder}/b.json.gz", "wt", encoding="utf-8", newline="") as packed:
+            packed.write(text)
+        for name in ("a.json", "_hidden.json", ".hidden.json"):
+            with open(f"{scratch}/raw/{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+                file.write(text)
+    read = storage.read_small_files(spark, f"{scratch}/raw", partition_cols=DATE_FOLDERS)
+    expected = storage.read_landed(spark, scratch)
+    assert read.drop("caminho").columns == expected.columns
+    assert sorted(map(str, read.drop("caminho").collect())) == sorted(map(str, expected.collect()))
+    assert read.count() == expected.count() == 8 and read.select("caminho").distinct().count() == 4
+    with pytest.raises(FileNotFoundError):
+        storage.read_small_files(spark, f"{scratch}/missing")

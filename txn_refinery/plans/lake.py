@@ -235,7 +235,7 @@ def run_medallion(spark: SparkSession, records: DataFrame, root: str, run_time=N
     stages.append(("bronze", observed.get["rows"], time.perf_counter() - t0))
 
     t0 = time.perf_counter()
-    bronze = spark.read.schema(RECORD_SCHEMA).json(layers[0][1]).select(*RECORD_FIELDS)
+    bronze = storage.read_small_files(spark, layers[0][1]).select(*RECORD_FIELDS)
     report = build_silver(bronze, layers[1][1], run_time=run_time, show=show)
     stages.append(("silver", report.silver_rows, time.perf_counter() - t0))
 
