@@ -103,8 +103,8 @@ def audit_layers(spark: SparkSession, tables: str, run_time: dt.datetime = DEFAU
     """Land bronze, refine silver, summarise gold, then audit the three layers."""
     root = _landed_bronze(spark, tables, "audit")
     layers = lake.lake_layers(root)
-    lake.build_silver(spark.read.schema(RECORD_SCHEMA).json(layers[0][1]).select(*RECORD_FIELDS), layers[1][1],
-                      run_time=run_time, show=False)
+    bronze = storage.read_small_files(spark, layers[0][1]).select(*RECORD_FIELDS)
+    lake.build_silver(bronze, layers[1][1], run_time=run_time, show=False)
     lake.build_gold(spark.read.parquet(layers[1][1]), layers[2][1], show=False)
     return lake.audit_layers(spark, layers, {"bronze": RECORD_SCHEMA})
 
