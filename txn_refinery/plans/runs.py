@@ -49,9 +49,7 @@ def sink_json_batched(spark: SparkSession, tables: str, max_rows: int = storage.
     back and whether every file kept the cap."""
     folder = storage.new_work_dir(spark, "batched")
     storage.append_json(bronze_records(spark, tables), folder, max_records_per_file=max_rows)
-    per_file = spark.read.schema(RECORD_SCHEMA).json(folder).groupBy(F.col("_metadata.file_path")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_file = storage.read_small_files(spark, folder).groupBy("caminho").agg(F.count(F.lit(1)).alias("n"))
     return per_file.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("linhas"),
         F.coalesce(F.max("n") <= F.lit(max_rows), F.lit(True)).alias("dentro_do_limite"),
