@@ -41,7 +41,7 @@ def bronze_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Land every bronze record under its ingestion-date folder and read the folder back."""
     root = storage.new_work_dir(spark, "bronze")
     lake.ingest(lake.with_ingestion_folders(bronze_records(spark, tables)), root, show=True)
-    return storage.read_landed(spark, root)
+    return storage.read_small_files(spark, f"{root}/raw", partition_cols=DATE_FOLDERS).drop("caminho")
 
 
 def sink_json_batched(spark: SparkSession, tables: str, max_rows: int = storage.PRODUCER_BATCH_SIZE) -> DataFrame:
@@ -367,4 +367,5 @@ def synthetic_bronze_ingest(
     records = generate_transactions(spark, n, seed, end - dt.timedelta(minutes=1), end, _state_codes(spark, tables))
     root = storage.new_work_dir(spark, "synthetic")
     lake.ingest(lake.with_run_date_folders(records, run_time), root, fields=BRONZE_FIELDS)
-    return storage.read_landed(spark, root).select(*BRONZE_FIELDS, *DATE_FOLDERS)
+    landed = storage.read_small_files(spark, f"{root}/raw", partition_cols=DATE_FOLDERS)
+    return landed.select(*BRONZE_FIELDS, *DATE_FOLDERS)
