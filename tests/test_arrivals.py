@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+from pathlib import Path
 
 import numpy as np
 
@@ -80,6 +81,17 @@ def test_no_alert_gives_an_empty_table(spark, scratch):
     assert spark.read.schema(ALERTS).parquet(f"{scratch}/out").count() == 0
 
 
+def test_purchases_are_kept_in_few_files_an_hour(spark, scratch):
+    files = spark.createDataFrame(made_up_files(), "caminho string, modificado_em timestamp, conteudo string")
+    files.write.parquet(f"{scratch}/listing")
+    stream = spark.readStream.schema(files.schema).parquet(f"{scratch}/listing")
+    jobs.card_alerts(stream, f"{scratch}/out", f"{scratch}/check").awaitTermination()
+    kept = list(Path(f"{scratch}/out-compras").rglob("*.parquet"))
+    hours = {file.parent for file in kept}
+    assert len(hours) > 2
+    assert len(kept) < 2 * len(hours)
+
+
 def test_sums_equal_those_over_all_pairs():
     rng = np.random.default_rng(5)
     for n in (1, 2, 3, 64, 257):

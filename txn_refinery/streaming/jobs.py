@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,9 @@ from txn_refinery.sources import landing, storage
 #: Column holding the micro-batch id in tables written one partition per batch.
 BATCH_COLUMN = "lote_stream"
 
+#: Tasks for each core that write a micro-batch's purchases, at most, and the rows for which there is one more.
+_WRITERS_A_CORE, _ROWS_A_WRITER = 4, 1_000_000
+
 
 def landed_file_stream(
     spark: SparkSession, folder: str, max_bytes_per_trigger: int | None = None, max_files_per_trigger: int | None = None
@@ -174,11 +177,15 @@ def card_alerts(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hour = F.floor(F.col("evento_us") / HOUR)
-        touched = Observation()
-        new = timely_purchases(batch).withColumns({"hora": hour, BATCH_COLUMN: F.lit(batch_id)})
-        new = new.observe(touched, F.min("hora").alias("de"), F.max("hora").alias("ate"))
-        storage.replace_partitions(new.hint("rebalance", "hora"), history, ["hora", BATCH_COLUMN])
-        first, last = touched.get["de"], touched.get["ate"]
+        new = timely_purchases(batch).withColumns({"hora": hour, BATCH_COLUMN: F.lit(batch_id)}).persist()
+        try:
+            rows, hours, first, last = new.agg(F.count("*"), F.count_distinct("hora"), F.min("hora"), F.max("hora")).first()
+            # streams ignore the rebalance hint; ranges give few files an hour and split hours with very many rows
+            tasks = max(1, min(hours, _WRITERS_A_CORE * spark.sparkContext.defaultParallelism)) + rows // _ROWS_A_WRITER
+            placed = new.repartitionByRange(tasks, "hora", "cartao_digitos", "evento_us")
+            storage.replace_partitions(placed, history, ["hora", BATCH_COLUMN])
+        finally:
+            new.unpersist()
         if first is None:
             return
         folders = [p for p in storage.child_paths(spark, history) if "/hora=" in p and first - 1 <= int(p.rsplit("=", 1)[1]) <= last + 1]
